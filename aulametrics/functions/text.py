@@ -44,4 +44,4 @@ def fold_like(value: Column | str, pattern: Column | str) -> Column:
     """
     pat = fold(pattern)
     pat = F.regexp_replace(pat, r"\\", r"\\\\")
-    return fold(value).like(pat)
+    return F.like(fold(value), pat)
