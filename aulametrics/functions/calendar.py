@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +37,8 @@ def with_calendar(df: DataFrame, date_col: str = "date") -> DataFrame:
         "semester": F.when(F.month(d) <= 6, 1).otherwise(2),
         "year": F.year(d),
     })
+
+
+def ts_lit(value: dt.datetime) -> Column:
+    """A timestamp literal read in the session time zone (UTC), whatever the local zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aulametrics.functions.calendar import ts_lit
 from aulametrics.jobs.common import (CURRENT_ENROLLMENTS_CTE, EXTRACT_CTE, FACTS_CTE, ops_of,
-                                     warehouse_tables)
+                                     warehouse_path, warehouse_tables)
 from aulametrics.operators import enrollments as enr
 from aulametrics.operators.extract import enrollment_extract as _extract
 from aulametrics.operators.extract import school_locations as _locations
@@ -105,7 +106,7 @@ def incremental_refresh(spark: SparkSession, root: str,
     ops = ops_of(spark, root)
     wh = Warehouse(spark, new_run_dir(spark, "incremental"))
     early = ops.replace(enrollments=ops["enrollments"].filter(
-        F.col("updated_at") <= F.lit(watermark)))
+        F.col("updated_at") <= ts_lit(watermark)))
     plans.full_refresh(spark, early, wh, as_of=watermark)
     path = plans.incremental_refresh(spark, ops, wh, watermark, as_of)
     return plans.star_facts(read_star(spark, path))
@@ -113,7 +114,6 @@ def incremental_refresh(spark: SparkSession, root: str,
 
 def unresolved_facts(spark: SparkSession, root: str) -> DataFrame:
     """Extract rows the fact load skipped, with the missing dimensions."""
-    from aulametrics.jobs.common import warehouse_path
     return spark.read.parquet(warehouse_path(spark, root) + "/unresolved_facts")
 
 

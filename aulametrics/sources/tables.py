@@ -145,7 +145,7 @@ def load_rows(df: DataFrame, table: str, as_of: dt.datetime | None = None) -> Da
         if table == "enrollments" and f.name == "enrolled_on":
             value = F.lit(as_of.date())
         elif table == "audit_log" and f.name == "occurred_at":
-            value = F.lit(as_of)
+            value = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f"))
         elif default is not None:
             value = F.lit(default)
         else:
