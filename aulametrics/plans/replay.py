@@ -131,3 +131,32 @@ def date_keys_replay(spark: SparkSession, enrollments: DataFrame, start: dt.date
              + F.unix_date("date").cast("long") + 5_000_000)
     keyed = assign_keys(dates.withColumn("_order", order), ["_order"], "date_sk")
     return keyed.select("date", "date_sk", "first_run")
+
+
+def replay_refreshes(spark: SparkSession, ops: Ops, warehouse, runs: list[dt.date]
+                     ) -> DataFrame:
+    """Run the full refresh at each given run date, one after another, on one warehouse.
+
+    Each run sees the enrolment versions committed before its date, merges
+    them into the star the previous run left and advances ``load_state`` to
+    the run date.  Returns the figures after each run.  Meant for short ranges
+    (it rescans the extract once per run); ``weekly_replay`` gives the same
+    figures for the whole calendar in one pass.
+    """
+    from aulametrics.functions.calendar import ts_lit
+    from aulametrics.operators.analytics import summarize
+    from aulametrics.plans.store import read_star
+    from aulametrics.plans.warehouse import full_refresh, star_view
+
+    out = None
+    for run in runs:
+        stamp = dt.datetime.combine(run, dt.time())
+        seen = ops.replace(enrollments=ops["enrollments"].filter(
+            F.col("updated_at") < ts_lit(stamp)))
+        path = full_refresh(spark, seen, warehouse, as_of=stamp)
+        s = summarize(star_view(read_star(spark, path), with_student=False))
+        row = s.select(F.lit(run).alias("run_date"), "facts", "students",
+                       exact_mean("final_h", "facts").alias("mean_final"),
+                       exact_rate("passes", "facts").alias("pass_rate"))
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -21,3 +21,22 @@ def test_generated_teaching_draws(spark, sf001):
     assert per and all(1 <= n <= 6 for n in per.values())
     assert df.count() == df.distinct().count()
     assert df.filter("subject_id < 1 OR subject_id > 55").count() == 0
+
+
+def test_one_pass_replay_equals_sequential_runs(spark):
+    import datetime as dt
+    import tempfile
+
+    from aulametrics.plans import replay
+    from aulametrics.plans.store import Warehouse
+    from aulametrics.sources.tables import read_ops
+    from tests.conftest import data_dir
+
+    ops = read_ops(spark, data_dir("sf0.001"))
+    runs = [dt.date(2019, 3, 1), dt.date(2022, 9, 15), dt.date(2026, 12, 29)]
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    seq = {r.run_date: r for r in replay.replay_refreshes(spark, ops, wh, runs).collect()}
+    one = {r.run_date: r for r in replay.weekly_replay(spark, ops).collect()}
+    for run in runs:
+        assert tuple(seq[run]) == tuple(one[run])
+    assert wh.read()["load_state"].first().last_processed == dt.datetime(2026, 12, 29)
