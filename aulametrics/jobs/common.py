@@ -37,8 +37,9 @@ def warehouse_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def star(spark: SparkSession, root: str, with_student: bool = False) -> DataFrame:
-    """Facts of the once-built warehouse joined to their dimensions."""
-    return wh_plans.star_view(warehouse_tables(spark, root), with_student=with_student)
+    """Facts of the once-built warehouse joined to location and subject (and students)."""
+    return wh_plans.star_view(warehouse_tables(spark, root), with_student=with_student,
+                              with_dates=False)
 
 
 # ---------------------------------------------------------------------------

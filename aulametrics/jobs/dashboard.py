@@ -77,7 +77,7 @@ def dashboard(spark: SparkSession, root: str, year: int | None = None,
 
 
 def kpis_all_slices(spark: SparkSession, root: str) -> DataFrame:
-    return A.kpis_all_slices(star(spark, root))
+    return A.kpis_all_slices(star(spark, root), warehouse_tables(spark, root)["dim_location"])
 
 
 def kpis_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +85,8 @@ def kpis_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpis_by_year_region(spark: SparkSession, root: str) -> DataFrame:
-    return A.kpis_by_year_region(star(spark, root))
+    return A.kpis_by_year_region(star(spark, root),
+                                 warehouse_tables(spark, root)["dim_location"])
 
 
 def critical_subjects_per_school(spark: SparkSession, root: str) -> DataFrame:

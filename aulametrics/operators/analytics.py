@@ -245,10 +245,14 @@ def kpi_cards(yoy: DataFrame, year: int | None) -> DataFrame:
         trend("rate_diff").alias("rate_trend"))
 
 
-def kpis_all_slices(star: DataFrame) -> DataFrame:
-    """Figures and early-warning counts for every (enrolment year, school) at once."""
+def kpis_all_slices(star: DataFrame, locations: DataFrame) -> DataFrame:
+    """Figures and early-warning counts for every (enrolment year, school) at once.
+
+    Aggregates on (year, location key) and takes names from the location
+    dimension afterwards, so string columns never enter the hash aggregates.
+    """
     s = summarize(star, ["enrolled_year", "location_sk"])
-    names = star.select("location_sk", "school_id", "school_name", "region_name").distinct()
+    names = locations.select("location_sk", "school_id", "school_name", "region_name")
     return (s.join(names, "location_sk")
             .select("enrolled_year", "school_id", "school_name", "region_name", "facts",
                     "students", *_kpi_columns()[1:], "at_risk"))
@@ -270,14 +274,19 @@ def kpis_approx(star: DataFrame, rsd: float = 0.01) -> DataFrame:
                     exact_rate("passes", "facts").alias("pass_rate"))
 
 
-def kpis_by_year_region(star: DataFrame) -> DataFrame:
+def kpis_by_year_region(star: DataFrame, locations: DataFrame) -> DataFrame:
     """Year-on-year figures per region name for every year between the first and last.
 
     Years without facts get 0, NULL, NULL; each difference subtracts the
     previous calendar year's rounded values with NULL as 0.
     """
-    groups = _region_groups(star)
-    s = summarize(star.drop("region_name").join(groups, "location_sk"),
+    # regions are those of locations that have facts (a one-column aggregate of the fact)
+    present = star.groupBy("location_sk").agg(F.count(F.lit(1)).alias("_n"))
+    groups = _region_groups(locations).join(present.select("location_sk"), "location_sk",
+                                            "left_semi")
+    s = summarize(star.select("location_sk", "enrolled_year", STUDENT, "passed", "final_grade",
+                              "partial_1", "partial_2", "partial_3")
+                  .join(groups.select("location_sk", "_region"), "location_sk"),
                   ["_region", "enrolled_year"])
     names = groups.groupBy("_region").agg(F.min("region_name").alias("region_name"))
     lo, hi = star.agg(F.min("enrolled_year"), F.max("enrolled_year")).first()
@@ -305,8 +314,9 @@ def kpis_by_year_region(star: DataFrame) -> DataFrame:
         .cast("decimal(5,1)").alias("rate_diff"))
 
 
-def _region_groups(star: DataFrame) -> DataFrame:
-    return (star.select("location_sk", "region_name").distinct()
+def _region_groups(locations: DataFrame) -> DataFrame:
+    """Location keys with their folded region name (one row per location)."""
+    return (locations.select("location_sk", "region_name")
             .withColumn("_region", fold("region_name")))
 
 
@@ -343,7 +353,7 @@ def at_risk_roster(star: DataFrame, dim_student: DataFrame) -> DataFrame:
     risky = star.filter(both_first_partials_failed())
     g = risky.groupBy("enrolled_year", STUDENT).agg(
         F.min("school_id").alias("school_id"), F.count(F.lit(1)).cast("long").alias("risky"),
-        count_if(F.col("completed_on").isNull()).alias("open_risky"))
+        count_if(F.col("completed_sk").isNull()).alias("open_risky"))
     return (g.join(dim_student.select(STUDENT, "student_id", "student_no"), STUDENT)
             .select("enrolled_year", "student_id", "school_id", "student_no", "risky",
                     "open_risky"))

@@ -10,6 +10,8 @@ run leaves the previous snapshot as it was.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +36,33 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def _write_unresolved(resolved: DataFrame, out: str) -> None:
-    unresolved_rows(resolved).write.mode("errorifexists").parquet(f"{out}/unresolved_facts")
+def write_concurrently(out: str, builders: dict[str, Callable[[], DataFrame]]
+                       ) -> dict[str, DataFrame]:
+    """Build and write independent star tables as concurrent Spark jobs.
+
+    The dimensions do not depend on each other, so their (small) jobs share
+    the cluster instead of queueing one after another.
+    """
+    def run(name: str) -> DataFrame:
+        return write_star_table(builders[name](), out, name)
+
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(run, name) for name in builders}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def _write_fact_and_rejects(out: str, resolved: DataFrame,
+                            fact: Callable[[], DataFrame]) -> None:
+    """Write the fact and the unresolved extract rows as two concurrent jobs."""
+    def rejects() -> None:
+        unresolved_rows(resolved).write.mode("errorifexists").parquet(
+            f"{out}/unresolved_facts")
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [pool.submit(lambda: write_star_table(fact(), out, "fact_performance")),
+                pool.submit(rejects)]
+        for f in done:
+            f.result()
 
 
 def _fact_stage(ops: Ops, current: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -56,20 +83,24 @@ def full_refresh(spark: SparkSession, ops: Ops, warehouse: Warehouse,
     as_of = as_of or _now()
     prev = warehouse.read()
     out = warehouse.next_path()
-    current = current_enrollments(ops["enrollments"]).checkpoint()
-    dims = {
-        "dim_student": dims_ops.load_dim_student(prev["dim_student"], ops["students"]),
-        "dim_location": dims_ops.load_dim_location(prev["dim_location"], ops["schools"],
-                                                   ops["regions"]),
-        "dim_subject": dims_ops.load_dim_subject(prev["dim_subject"], ops["subjects"]),
-        "dim_date": dims_ops.load_dim_date(prev["dim_date"], current),
-    }
-    dims = {name: write_star_table(df, out, name) for name, df in dims.items()}
+    holder = {}
+
+    def dates() -> DataFrame:
+        holder["current"] = current_enrollments(ops["enrollments"]).checkpoint()
+        return dims_ops.load_dim_date(prev["dim_date"], holder["current"])
+
+    dims = write_concurrently(out, {
+        "dim_student": lambda: dims_ops.load_dim_student(prev["dim_student"], ops["students"]),
+        "dim_location": lambda: dims_ops.load_dim_location(prev["dim_location"], ops["schools"],
+                                                           ops["regions"]),
+        "dim_subject": lambda: dims_ops.load_dim_subject(prev["dim_subject"], ops["subjects"]),
+        "dim_date": dates,
+    })
+    current = holder["current"]
     resolved = _fact_stage(ops, current, dims)
-    fact = upsert(prev["fact_performance"], fact_rows(resolved), FACT_KEY, FACT_UPDATES,
-                  key_col="fact_id", ordered_keys=False, materialize=True)
-    write_star_table(fact, out, "fact_performance")
-    _write_unresolved(resolved, out)
+    _write_fact_and_rejects(out, resolved, lambda: upsert(
+        prev["fact_performance"], fact_rows(resolved), FACT_KEY, FACT_UPDATES,
+        key_col="fact_id", ordered_keys=False, materialize=True))
     write_star_table(advance_watermark(prev["load_state"], as_of), out, "load_state")
     return out
 
@@ -82,22 +113,27 @@ def initial_load(spark: SparkSession, ops: Ops, warehouse: Warehouse) -> str:
     """
     work_dir(spark)
     out = warehouse.next_path()
-    current = current_enrollments(ops["enrollments"]).checkpoint()
-    dims = {
-        "dim_student": assign_keys(dims_ops.student_members(ops["students"]), ["student_id"],
-                                   "student_sk"),
-        "dim_location": assign_keys(dims_ops.location_members(ops["schools"], ops["regions"]),
-                                    ["school_id"], "location_sk"),
-        "dim_subject": assign_keys(dims_ops.subject_members(ops["subjects"]), ["subject_id"],
-                                   "subject_sk"),
-        "dim_date": assign_keys(dims_ops.date_members(
-            dims_ops.observed_dates(current)), ["date"], "date_sk"),
-    }
-    dims = {name: write_star_table(df, out, name) for name, df in dims.items()}
+    holder = {}
+
+    def dates() -> DataFrame:
+        holder["current"] = current_enrollments(ops["enrollments"]).checkpoint()
+        return assign_keys(dims_ops.date_members(dims_ops.observed_dates(holder["current"])),
+                           ["date"], "date_sk")
+
+    dims = write_concurrently(out, {
+        "dim_student": lambda: assign_keys(dims_ops.student_members(ops["students"]),
+                                           ["student_id"], "student_sk"),
+        "dim_location": lambda: assign_keys(
+            dims_ops.location_members(ops["schools"], ops["regions"]), ["school_id"],
+            "location_sk"),
+        "dim_subject": lambda: assign_keys(dims_ops.subject_members(ops["subjects"]),
+                                           ["subject_id"], "subject_sk"),
+        "dim_date": dates,
+    })
+    current = holder["current"]
     resolved = _fact_stage(ops, current, dims)
-    fact = assign_keys(fact_rows(resolved), FACT_KEY, "fact_id", ordered=False)
-    write_star_table(fact, out, "fact_performance")
-    _write_unresolved(resolved, out)
+    _write_fact_and_rejects(out, resolved, lambda: assign_keys(
+        fact_rows(resolved), FACT_KEY, "fact_id", ordered=False))
     write_star_table(initial_load_state(spark), out, "load_state")
     return out
 
@@ -130,21 +166,20 @@ def incremental_refresh(spark: SparkSession, ops: Ops, warehouse: Warehouse,
     sub = ops["subjects"].join(members.filter(F.col("kind") == "subject")
                                .select(F.col("id").alias("subject_id")), "subject_id", "left_semi")
     new_dates = members.filter(F.col("kind") == "date").select(F.col("day").alias("date"))
-    dims = {
-        "dim_student": dims_ops.load_dim_student(prev["dim_student"], stu),
-        "dim_location": dims_ops.load_dim_location(prev["dim_location"], sch, ops["regions"]),
-        "dim_subject": dims_ops.load_dim_subject(prev["dim_subject"], sub),
-        "dim_date": dims_ops.add_dates(prev["dim_date"], new_dates),
-    }
-    dims = {name: write_star_table(df, out, name) for name, df in dims.items()}
+    dims = write_concurrently(out, {
+        "dim_student": lambda: dims_ops.load_dim_student(prev["dim_student"], stu),
+        "dim_location": lambda: dims_ops.load_dim_location(prev["dim_location"], sch,
+                                                           ops["regions"]),
+        "dim_subject": lambda: dims_ops.load_dim_subject(prev["dim_subject"], sub),
+        "dim_date": lambda: dims_ops.add_dates(prev["dim_date"], new_dates),
+    })
     resolved = _fact_stage(ops, changed, dims)
     # One merge: matched facts take the new grades and pass flag but keep
     # completion key, school and fact id; new keys are inserted whole.
-    fact = upsert(prev["fact_performance"], fact_rows(resolved), FACT_KEY,
-                  [*PARTIALS, "final_grade", "passed"], key_col="fact_id", ordered_keys=False,
-                  materialize=True)
-    write_star_table(fact, out, "fact_performance")
-    _write_unresolved(resolved, out)
+    _write_fact_and_rejects(out, resolved, lambda: upsert(
+        prev["fact_performance"], fact_rows(resolved), FACT_KEY,
+        [*PARTIALS, "final_grade", "passed"], key_col="fact_id", ordered_keys=False,
+        materialize=True))
     write_star_table(advance_watermark(prev["load_state"], as_of), out, "load_state")
     return out
 
@@ -175,28 +210,32 @@ def changed_members(ops: Ops, changed: DataFrame, watermark: dt.datetime) -> Dat
             .unionByName(dates.select(F.lit("date").alias("kind"), none_id.alias("id"), "day")))
 
 
-def star_view(tables: dict[str, DataFrame], with_student: bool = True) -> DataFrame:
+def star_view(tables: dict[str, DataFrame], with_student: bool = True,
+              with_dates: bool = True) -> DataFrame:
     """Facts joined to their dimensions: ids, names, band, dates and grades.
 
-    The location, subject and date dimensions are bounded catalogues and are
-    joined by broadcast after the planner's size check; the student dimension
-    grows with the data and is joined only when its columns are needed
-    (``with_student``), otherwise ``student_sk`` stands for the student.
+    The location and subject dimensions are bounded catalogues and are
+    joined by broadcast after the planner's size check.  Inner joins are never
+    removed by the optimizer, so the others are joined only when asked for:
+    the date dimension (``with_dates``; aggregates use ``enrolled_year`` and
+    ``completed_sk``) and the student dimension, which grows with the data
+    (``with_student``; otherwise ``student_sk`` stands for the student).
     """
     f = tables["fact_performance"]
-    d = tables["dim_date"]
     v = (f.join(tables["dim_location"].select("location_sk", "school_id", "school_name",
                                               "region_name"), "location_sk")
          .join(tables["dim_subject"].select("subject_sk", "subject_id", "subject_name"),
-               "subject_sk")
-         .join(d.select(F.col("date_sk").alias("enrolled_sk"),
-                        F.col("date").alias("enrolled_on")), "enrolled_sk")
-         .join(d.select(F.col("date_sk").alias("completed_sk"),
-                        F.col("date").alias("completed_on")), "completed_sk", "left"))
+               "subject_sk"))
+    if with_dates:
+        d = tables["dim_date"]
+        v = (v.join(d.select(F.col("date_sk").alias("enrolled_sk"),
+                             F.col("date").alias("enrolled_on")), "enrolled_sk")
+             .join(d.select(F.col("date_sk").alias("completed_sk"),
+                            F.col("date").alias("completed_on")), "completed_sk", "left"))
     if with_student:
         v = v.join(tables["dim_student"].select("student_sk", "student_id", "student_no",
                                                 "age_band"), "student_sk")
-        return v.select(*STAR_VIEW_COLUMNS, "student_sk")
+        return v.select(*STAR_VIEW_COLUMNS, "student_sk") if with_dates else v
     return v
 
 
