@@ -110,3 +110,26 @@ def check_references(ops: Mapping[str, DataFrame]) -> DataFrame:
                            "missing_id", "rows"))
         out = missing if out is None else out.unionByName(missing)
     return out
+
+
+# Foreign keys of the star: (fact column, dimension, dimension key); completion is optional.
+STAR_REFERENCES = [("student_sk", "dim_student", "student_sk"),
+                   ("location_sk", "dim_location", "location_sk"),
+                   ("subject_sk", "dim_subject", "subject_sk"),
+                   ("enrolled_sk", "dim_date", "date_sk"),
+                   ("completed_sk", "dim_date", "date_sk")]
+
+
+def check_star_references(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Fact keys pointing at no dimension member; a NULL completion key is valid."""
+    out = None
+    fact = tables["fact_performance"]
+    for col, dim, key in STAR_REFERENCES:
+        missing = (fact.filter(F.col(col).isNotNull())
+                   .join(tables[dim].select(F.col(key).alias(col)), col, "left_anti")
+                   .groupBy(F.col(col).alias("missing_id"))
+                   .agg(F.count(F.lit(1)).cast("long").alias("rows"))
+                   .select(F.lit("fact_performance").alias("table_name"),
+                           F.lit(col).alias("column_name"), "missing_id", "rows"))
+        out = missing if out is None else out.unionByName(missing)
+    return out
