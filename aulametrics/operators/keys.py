@@ -26,6 +26,11 @@ from pyspark.sql import types as T
 _B, _RN, _OFF = "_bucket", "_rank_in_bucket", "_bucket_offset"
 
 
+# Range buckets are chosen by a CASE tree over the split points; capping their number
+# keeps that expression small enough for code generation at any cluster size.
+MAX_RANGE_BUCKETS = 512
+
+
 def default_buckets(df: DataFrame) -> int:
     """Number of buckets: the session's shuffle partition count."""
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
@@ -56,6 +61,7 @@ def with_buckets(df: DataFrame, order: Sequence[str], ordered: bool,
     if not ordered:
         return df.withColumn(_B, F.pmod(F.xxhash64(*order), F.lit(n)))
     lead = _sortable(df, order[0])
+    n = min(n, MAX_RANGE_BUCKETS)
     if n == 1:
         return df.withColumn(_B, F.lit(0))
     probs = [i / n for i in range(1, n)]

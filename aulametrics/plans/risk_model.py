@@ -23,23 +23,34 @@ SMOOTHING = 20.0
 
 
 def features(facts: DataFrame) -> DataFrame:
-    """Per-fact inputs that never use the scored row's third partial, final or result."""
+    """Per-fact inputs that never use the scored row's third partial, final or result.
+
+    The student's earlier record comes from one row per (student, enrolment
+    date): a combinable aggregate over the facts, then a running window over
+    that student's dates (bounded by the calendar, not by the number of
+    facts), joined back by student and date.
+    """
     p1, p2 = F.col("partial_1").cast("double"), F.col("partial_2").cast("double")
-    fail = (1 - F.col("passed")).cast("double")
     done = F.col("completed_on").isNotNull()
-    earlier = (Window.partitionBy("student_id").orderBy(F.unix_date("enrolled_on"))
-               .rangeBetween(Window.unboundedPreceding, -1))
-    return facts.select(
+    per_day = facts.groupBy("student_id", "enrolled_on").agg(
+        F.sum(F.when(done, 1.0).otherwise(0.0)).alias("_n"),
+        F.sum(F.when(done, (1 - F.col("passed")).cast("double")).otherwise(0.0)).alias("_fails"),
+        F.sum(F.when(done, F.col("final_grade").cast("double")).otherwise(0.0)).alias("_grades"))
+    before = (Window.partitionBy("student_id").orderBy("enrolled_on")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    n = F.coalesce(F.sum("_n").over(before), F.lit(0.0))
+    history = per_day.select(
+        "student_id", "enrolled_on", n.alias("f_prior_n"),
+        F.coalesce(F.sum("_fails").over(before), F.lit(0.0)).alias("f_prior_fail"),
+        F.when(n > 0, F.sum("_grades").over(before) / n).otherwise(F.lit(-1.0))
+        .alias("f_prior_mean"))
+    return facts.join(history, ["student_id", "enrolled_on"], "left").select(
         "*", p1.alias("f_p1"), p2.alias("f_p2"), (p1 + p2).alias("f_sum"),
         F.least(p1, p2).alias("f_min"), (p2 - p1).alias("f_trend"),
         F.when((p1 < 6) & (p2 < 6), 1.0).otherwise(0.0).alias("f_both_low"),
         F.when(p1 == 0, 1.0).otherwise(0.0).alias("f_p1_zero"),
         F.when(p2 == 0, 1.0).otherwise(0.0).alias("f_p2_zero"),
-        F.col("semester_level").cast("double").alias("f_level"),
-        F.coalesce(F.sum(F.when(done, 1.0)).over(earlier), F.lit(0.0)).alias("f_prior_n"),
-        F.coalesce(F.sum(F.when(done, fail)).over(earlier), F.lit(0.0)).alias("f_prior_fail"),
-        F.coalesce(F.avg(F.when(done, F.col("final_grade").cast("double"))).over(earlier),
-                   F.lit(-1.0)).alias("f_prior_mean"))
+        F.col("semester_level").cast("double").alias("f_level"))
 
 
 def _encode(train: DataFrame, rows: DataFrame) -> DataFrame:
