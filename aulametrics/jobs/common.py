@@ -70,52 +70,66 @@ def fold_sql(col: str) -> str:
     return f"lower(strip_accents({col}))"
 
 
-CURRENT_ENROLLMENTS_CTE = """
-current_raw AS (
+def current_cte(name: str = "current_enrollments", source: str = "enrollments") -> str:
+    """CTE ``name``: the current version of each enrolment key of ``source``."""
+    total = ("(CAST(partial_1 * 100 AS BIGINT) + CAST(partial_2 * 100 AS BIGINT)"
+             " + CAST(partial_3 * 100 AS BIGINT))")
+    return f"""
+{name}_raw AS (
   SELECT student_id, subject_id, enrolled_on, semester_level, completed_on,
          partial_1, partial_2, partial_3, updated_at, change_seq
-  FROM enrollments
+  FROM {source}
   QUALIFY row_number() OVER (PARTITION BY student_id, subject_id, enrolled_on
                              ORDER BY change_seq DESC) = 1
 ),
-current_enrollments AS (
+{name} AS (
   SELECT student_id, subject_id, enrolled_on, semester_level, completed_on,
          partial_1, partial_2, partial_3,
          CASE WHEN partial_1 IS NULL OR partial_2 IS NULL OR partial_3 IS NULL THEN NULL
-              ELSE CAST(CAST(""" + half_up_div_sql(
-    "(CAST(partial_1 * 100 AS BIGINT) + CAST(partial_2 * 100 AS BIGINT)"
-    " + CAST(partial_3 * 100 AS BIGINT))", "3") + """ AS DECIMAL(18,0)) * 0.01
+              ELSE CAST(CAST({half_up_div_sql(total, "3")} AS DECIMAL(18,0)) * 0.01
                         AS DECIMAL(4,2)) END AS final_grade,
          updated_at, change_seq
-  FROM current_raw
+  FROM {name}_raw
 )"""
 
-EXTRACT_CTE = CURRENT_ENROLLMENTS_CTE + """,
-enrollment_extract AS (
+
+def extract_cte(name: str = "enrollment_extract", current: str = "current_enrollments") -> str:
+    """CTE ``name``: current rows with the student's current school and region."""
+    return f"""
+{name} AS (
   SELECT c.student_id, c.subject_id, c.enrolled_on, c.semester_level, c.completed_on,
          c.partial_1, c.partial_2, c.partial_3, c.final_grade, p.school_id, sc.region_id
-  FROM current_enrollments c
+  FROM {current} c
   JOIN students s ON s.person_id = c.student_id
   JOIN persons p ON p.person_id = c.student_id
   JOIN schools sc ON sc.school_id = p.school_id
 )"""
 
+
 AGE_BAND_SQL = """CASE WHEN s.age IS NULL THEN 'Desconocido' WHEN s.age < 16 THEN 'Menor de 16'
        WHEN s.age <= 18 THEN '16-18' WHEN s.age <= 21 THEN '19-21' ELSE 'Mayor de 21' END"""
 
-FACTS_CTE = EXTRACT_CTE + """,
-facts AS (
+
+def facts_cte(name: str = "facts", extract: str = "enrollment_extract") -> str:
+    """CTE ``name``: the facts a full refresh on an empty warehouse builds from ``extract``."""
+    return f"""
+{name} AS (
   SELECT e.student_id, e.subject_id, e.enrolled_on, e.school_id, sc.school_name,
-         r.region_name, sub.subject_name, s.student_no, """ + AGE_BAND_SQL + """ AS age_band,
+         r.region_name, sub.subject_name, s.student_no, {AGE_BAND_SQL} AS age_band,
          e.completed_on, CAST(year(e.enrolled_on) AS INTEGER) AS enrolled_year,
          coalesce(e.partial_1, 0.00) AS partial_1, coalesce(e.partial_2, 0.00) AS partial_2,
          coalesce(e.partial_3, 0.00) AS partial_3, coalesce(e.final_grade, 0.00) AS final_grade,
          CASE WHEN coalesce(e.final_grade, 0) >= 6.00 THEN 1 ELSE 0 END AS passed
-  FROM enrollment_extract e
+  FROM {extract} e
   JOIN schools sc ON sc.school_id = e.school_id
   JOIN regions r ON r.region_id = sc.region_id
   JOIN subjects sub ON sub.subject_id = e.subject_id
   JOIN students s ON s.person_id = e.student_id
 )"""
 
+
+CURRENT_ENROLLMENTS_CTE = current_cte()
+EXTRACT_CTE = CURRENT_ENROLLMENTS_CTE + "," + extract_cte()
+FACTS_CTE = EXTRACT_CTE + "," + facts_cte()
+
 RISKY_SQL = "(partial_1 < 6.00 AND partial_2 < 6.00)"

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulametrics.functions.calendar import ts_lit
-from aulametrics.jobs.common import (CURRENT_ENROLLMENTS_CTE, EXTRACT_CTE, FACTS_CTE, ops_of,
-                                     warehouse_path, warehouse_tables)
+from aulametrics.jobs.common import (CURRENT_ENROLLMENTS_CTE, EXTRACT_CTE, FACTS_CTE, current_cte,
+                                     extract_cte, facts_cte, ops_of, warehouse_path,
+                                     warehouse_tables)
 from aulametrics.operators import enrollments as enr
 from aulametrics.operators.extract import enrollment_extract as _extract
 from aulametrics.operators.extract import school_locations as _locations
@@ -257,3 +258,38 @@ UNION ALL SELECT 'dim_date', (SELECT count(*) FROM (
     SELECT enrolled_on FROM current_enrollments
     UNION SELECT completed_on FROM current_enrollments WHERE completed_on IS NOT NULL))
 UNION ALL SELECT 'fact_performance', (SELECT count(*) FROM facts)"""
+
+
+_W = "TIMESTAMPTZ '2025-01-01 00:00:00+00:00'"
+_WD = "DATE '2025-01-01'"
+
+INCREMENTAL_REFRESH_SQL = ("WITH early_rows AS (SELECT * FROM enrollments WHERE updated_at <= "
+                           + _W + ")," + current_cte("early_current", "early_rows") + ","
+                           + extract_cte("early_extract", "early_current") + ","
+                           + facts_cte("start_facts", "early_extract") + ","
+                           + current_cte() + f""",
+candidates AS (SELECT * FROM current_enrollments
+               WHERE enrolled_on > {_WD} OR (completed_on IS NOT NULL AND completed_on > {_WD})),
+""" + extract_cte("candidate_extract", "candidates") + ","
+                           + facts_cte("candidate_facts", "candidate_extract") + f""",
+dates AS (SELECT enrolled_on AS d FROM early_current
+          UNION SELECT completed_on FROM early_current WHERE completed_on IS NOT NULL
+          UNION SELECT enrolled_on FROM candidates WHERE enrolled_on > {_WD}
+          UNION SELECT completed_on FROM candidates WHERE completed_on > {_WD})
+SELECT s.student_id, s.subject_id, s.enrolled_on, s.school_id, s.school_name, s.region_name,
+       s.subject_name, s.student_no, s.age_band, s.completed_on, s.enrolled_year,
+       coalesce(c.partial_1, s.partial_1) AS partial_1,
+       coalesce(c.partial_2, s.partial_2) AS partial_2,
+       coalesce(c.partial_3, s.partial_3) AS partial_3,
+       coalesce(c.final_grade, s.final_grade) AS final_grade,
+       coalesce(c.passed, s.passed) AS passed
+FROM start_facts s LEFT JOIN candidate_facts c USING (student_id, subject_id, enrolled_on)
+UNION ALL
+SELECT student_id, subject_id, enrolled_on, school_id, school_name, region_name, subject_name,
+       student_no, age_band,
+       CASE WHEN completed_on IN (SELECT d FROM dates) THEN completed_on END AS completed_on,
+       enrolled_year, partial_1, partial_2, partial_3, final_grade, passed
+FROM candidate_facts c
+WHERE NOT EXISTS (SELECT 1 FROM start_facts s WHERE s.student_id = c.student_id
+                  AND s.subject_id = c.subject_id AND s.enrolled_on = c.enrolled_on)
+  AND c.enrolled_on IN (SELECT d FROM dates)""")

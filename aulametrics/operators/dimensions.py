@@ -14,6 +14,11 @@ from aulametrics.schemas import WAREHOUSE
 DIM_COLUMNS = {name: [f.name for f in WAREHOUSE[name].fields]
                for name in ("dim_student", "dim_location", "dim_subject", "dim_date")}
 
+# Schools and subjects are fixed catalogues and dates are bounded by the calendar, so
+# their new members are numbered in a single ordered bucket; students grow with the
+# data and are numbered in parallel range buckets.
+CATALOGUE_BUCKETS = 1
+
 
 def student_members(students: DataFrame) -> DataFrame:
     """Every student, enrolled or not: number and age as stored, with the age band."""
@@ -43,13 +48,14 @@ def load_dim_student(existing: DataFrame, students: DataFrame) -> DataFrame:
 def load_dim_location(existing: DataFrame, schools: DataFrame, regions: DataFrame) -> DataFrame:
     """Schools keep their key and take the current names; new ones are numbered in id order."""
     return upsert(existing, location_members(schools, regions), ["school_id"],
-                  ["school_name", "region_name"], key_col="location_sk")
+                  ["school_name", "region_name"], key_col="location_sk",
+                  buckets=CATALOGUE_BUCKETS)
 
 
 def load_dim_subject(existing: DataFrame, subjects: DataFrame) -> DataFrame:
     """Subjects keep their key and take the current name; new ones are numbered in id order."""
     return upsert(existing, subject_members(subjects), ["subject_id"], ["subject_name"],
-                  key_col="subject_sk")
+                  key_col="subject_sk", buckets=CATALOGUE_BUCKETS)
 
 
 def load_dim_date(existing: DataFrame, current: DataFrame) -> DataFrame:
@@ -59,4 +65,5 @@ def load_dim_date(existing: DataFrame, current: DataFrame) -> DataFrame:
 
 def add_dates(existing: DataFrame, dates: DataFrame) -> DataFrame:
     """Insert-only: known dates keep their key, so a late date may get a high key."""
-    return insert_ignore(existing, date_members(dates), ["date"], key_col="date_sk")
+    return insert_ignore(existing, date_members(dates), ["date"], key_col="date_sk",
+                         buckets=CATALOGUE_BUCKETS)

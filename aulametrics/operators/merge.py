@@ -27,7 +27,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str,
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            update_cols: Sequence[str], order_by: str | None = None,
            key_col: str | None = None, key_order: Sequence[str] | None = None,
-           ordered_keys: bool = True, materialize: bool = False) -> DataFrame:
+           ordered_keys: bool = True, materialize: bool = False,
+           buckets: int | None = None) -> DataFrame:
     """Insert new keys and overwrite ``update_cols`` of matched ones, NULLs included.
 
     Columns of the target not listed in ``update_cols`` keep their value on a
@@ -66,14 +67,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     old = merged.filter(F.col("_t").isNotNull()).drop("_t")
     new = merged.filter(F.col("_t").isNull()).drop("_t", key_col)
     new = assign_keys(new, list(key_order or keys), key_col, max_key(target, key_col),
-                      ordered=ordered_keys)
+                      ordered=ordered_keys, buckets=buckets)
     return old.unionByName(new.select(*cols))
 
 
 def insert_ignore(target: DataFrame, source: DataFrame, keys: Sequence[str],
                   order_by: str | None = None, key_col: str | None = None,
-                  key_order: Sequence[str] | None = None, ordered_keys: bool = True
-                  ) -> DataFrame:
+                  key_order: Sequence[str] | None = None, ordered_keys: bool = True,
+                  buckets: int | None = None) -> DataFrame:
     """Append source rows whose key the target lacks; the first row per key wins."""
     keys = list(keys)
     if order_by:
@@ -84,5 +85,5 @@ def insert_ignore(target: DataFrame, source: DataFrame, keys: Sequence[str],
     if key_col is not None:
         new = assign_keys(new.drop(key_col) if key_col in new.columns else new,
                           list(key_order or keys), key_col, max_key(target, key_col),
-                          ordered=ordered_keys)
+                          ordered=ordered_keys, buckets=buckets)
     return target.unionByName(new.select(*target.columns))

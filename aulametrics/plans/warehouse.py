@@ -118,16 +118,17 @@ def initial_load(spark: SparkSession, ops: Ops, warehouse: Warehouse) -> str:
     def dates() -> DataFrame:
         holder["current"] = current_enrollments(ops["enrollments"]).checkpoint()
         return assign_keys(dims_ops.date_members(dims_ops.observed_dates(holder["current"])),
-                           ["date"], "date_sk")
+                           ["date"], "date_sk", buckets=dims_ops.CATALOGUE_BUCKETS)
 
     dims = write_concurrently(out, {
         "dim_student": lambda: assign_keys(dims_ops.student_members(ops["students"]),
                                            ["student_id"], "student_sk"),
         "dim_location": lambda: assign_keys(
             dims_ops.location_members(ops["schools"], ops["regions"]), ["school_id"],
-            "location_sk"),
+            "location_sk", buckets=dims_ops.CATALOGUE_BUCKETS),
         "dim_subject": lambda: assign_keys(dims_ops.subject_members(ops["subjects"]),
-                                           ["subject_id"], "subject_sk"),
+                                           ["subject_id"], "subject_sk",
+                                           buckets=dims_ops.CATALOGUE_BUCKETS),
         "dim_date": dates,
     })
     current = holder["current"]

@@ -41,3 +41,9 @@ def test_initial_load_equals_full_refresh(spark, duck, sf001):
     df = W.initial_load(spark, sf001)
     cols = [c for c in df.columns if c != "fact_id"]
     assert_same_rows(df, duck, W.INITIAL_LOAD_SQL, cols)
+
+
+def test_incremental_refresh_facts(spark, duck, sf001):
+    df = W.incremental_refresh(spark, sf001)
+    cols = [c for c in df.columns if c != "fact_id"]
+    assert_same_rows(df, duck, W.INCREMENTAL_REFRESH_SQL, cols)
