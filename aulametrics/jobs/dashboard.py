@@ -220,3 +220,18 @@ AT_RISK_ROSTER_SQL = _F + f"""
 SELECT enrolled_year, student_id, min(school_id) AS school_id, min(student_no) AS student_no,
        count(*) AS risky, count(*) FILTER (WHERE completed_on IS NULL) AS open_risky
 FROM facts WHERE {RISKY_SQL} GROUP BY enrolled_year, student_id"""
+
+
+def teacher_pass_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per teacher: subjects, enrolments, mean final, pass rate and at-risk students."""
+    from aulametrics.jobs.common import ops_of
+    return A.teacher_pass_rates(star(spark, root), ops_of(spark, root)["teaching"])
+
+
+TEACHER_PASS_RATES_SQL = _F + f""",
+pairs AS (SELECT DISTINCT teacher_id, subject_id FROM teaching),
+j AS (SELECT p.teacher_id, f.* FROM pairs p JOIN facts f ON f.subject_id = p.subject_id)
+SELECT teacher_id, count(DISTINCT subject_id) AS subjects, count(*) AS facts,
+       {mean_sql('final_grade')} AS mean_final, {rate_sql('sum(passed)')} AS pass_rate,
+       count(DISTINCT CASE WHEN {RISKY_SQL} THEN student_id END) AS at_risk
+FROM j GROUP BY teacher_id"""

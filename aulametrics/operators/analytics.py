@@ -357,3 +357,29 @@ def at_risk_roster(star: DataFrame, dim_student: DataFrame) -> DataFrame:
     return (g.join(dim_student.select(STUDENT, "student_id", "student_no"), STUDENT)
             .select("enrolled_year", "student_id", "school_id", "student_no", "risky",
                     "open_risky"))
+
+
+def teacher_pass_rates(star: DataFrame, teaching: DataFrame) -> DataFrame:
+    """Per teacher, results of every enrolment in the subjects they teach.
+
+    Facts are reduced per subject first (and per subject and student for the
+    early warning), then spread over the teaching bridge, so the fan-out is
+    over subject totals, not over individual enrolments.
+    """
+    pairs = teaching.select("teacher_id", "subject_id").distinct()
+    per_subject = star.groupBy("subject_id").agg(
+        F.count(F.lit(1)).alias("facts"), count_if(F.col("passed") == 1).alias("passes"),
+        F.sum(hundredths("final_grade")).alias("final_h"))
+    totals = (pairs.join(per_subject, "subject_id").groupBy("teacher_id")
+              .agg(F.count(F.lit(1)).cast("long").alias("subjects"),
+                   F.sum("facts").cast("long").alias("facts"),
+                   F.sum("passes").alias("passes"), F.sum("final_h").alias("final_h")))
+    risky = (star.filter(both_first_partials_failed()).select("subject_id", STUDENT)
+             .distinct())
+    at_risk = (pairs.join(risky, "subject_id").select("teacher_id", STUDENT).distinct()
+               .groupBy("teacher_id").agg(F.count(F.lit(1)).cast("long").alias("at_risk")))
+    return (totals.join(at_risk, "teacher_id", "left")
+            .select("teacher_id", "subjects", "facts",
+                    exact_mean("final_h", "facts").alias("mean_final"),
+                    exact_rate("passes", "facts").alias("pass_rate"),
+                    F.coalesce("at_risk", F.lit(0)).cast("long").alias("at_risk")))
