@@ -16,6 +16,13 @@ _BUILT: dict[tuple[str, str], str] = {}
 
 
 def ops_of(spark: SparkSession, root: str) -> Ops:
+    """The operational tables under ``root``.
+
+    Timestamps in the records are UTC and run dates are midnights UTC, so the
+    session's time zone is pinned to UTC before any date is derived.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return read_ops(spark, root)
 
 
