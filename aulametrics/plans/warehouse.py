@@ -25,7 +25,7 @@ from aulametrics.operators.keys import assign_keys
 from aulametrics.operators.merge import upsert
 from aulametrics.plans.store import (Warehouse, advance_watermark, read_star,
                                      write_star_table)
-from aulametrics.schemas import FACT_KEY, LOAD_PROCESS, PARTIALS, STAR_VIEW_COLUMNS
+from aulametrics.schemas import FACT_KEY, PARTIALS, STAR_VIEW_COLUMNS
 from aulametrics.session import work_dir
 from aulametrics.sources.tables import Ops, initial_load_state
 
@@ -243,7 +243,3 @@ def star_view(tables: dict[str, DataFrame], with_student: bool = True,
 def star_facts(tables: dict[str, DataFrame]) -> DataFrame:
     """The contract view of the facts: one row per enrolment key with names and grades."""
     return star_view(tables).select(*STAR_VIEW_COLUMNS)
-
-
-def load_state_of(spark: SparkSession, path: str) -> DataFrame:
-    return read_star(spark, path)["load_state"].filter(F.col("process_name") == LOAD_PROCESS)

@@ -29,7 +29,7 @@ from aulametrics.operators.enrollments import CURRENT_COLUMNS, current_enrollmen
 from aulametrics.operators.extract import (enrollment_extract, fact_rows, resolve_keys,
                                            unresolved_rows)
 from aulametrics.operators.merge import upsert
-from aulametrics.plans.store import advance_watermark, read_star, write_star_table
+from aulametrics.plans.store import advance_watermark, read_star
 from aulametrics.plans.warehouse import FACT_UPDATES
 from aulametrics.schemas import ENROLLMENT_KEY, FACT_KEY, OPERATIONAL
 from aulametrics.sources.tables import Ops
