@@ -23,8 +23,7 @@ from aulametrics.operators.extract import (enrollment_extract, fact_rows, resolv
                                            unresolved_rows)
 from aulametrics.operators.keys import assign_keys
 from aulametrics.operators.merge import upsert
-from aulametrics.plans.store import (Warehouse, advance_watermark, read_star,
-                                     write_star_table)
+from aulametrics.plans.store import Warehouse, advance_watermark, write_star_table
 from aulametrics.schemas import FACT_KEY, PARTIALS, STAR_VIEW_COLUMNS
 from aulametrics.session import work_dir
 from aulametrics.sources.tables import Ops, initial_load_state
