@@ -28,7 +28,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            update_cols: Sequence[str], order_by: str | None = None,
            key_col: str | None = None, key_order: Sequence[str] | None = None,
            ordered_keys: bool = True, materialize: bool = False,
-           buckets: int | None = None) -> DataFrame:
+           buckets: int | None = None, key_start: int | None = None) -> DataFrame:
     """Insert new keys and overwrite ``update_cols`` of matched ones, NULLs included.
 
     Columns of the target not listed in ``update_cols`` keep their value on a
@@ -37,7 +37,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     the target's maximum, in ``key_order`` (or in no order when
     ``ordered_keys`` is false).  An empty source leaves the target unchanged.
     With ``materialize`` the joined table is checkpointed once before new keys
-    are numbered, so the join is not recomputed for each use.
+    are numbered, so the join is not recomputed for each use.  ``key_start``
+    overrides the largest key in use (when the target is a slice of a table).
     """
     keys, update_cols = list(keys), list(update_cols)
     if order_by:
@@ -66,8 +67,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
         merged = merged.checkpoint()
     old = merged.filter(F.col("_t").isNotNull()).drop("_t")
     new = merged.filter(F.col("_t").isNull()).drop("_t", key_col)
-    new = assign_keys(new, list(key_order or keys), key_col, max_key(target, key_col),
-                      ordered=ordered_keys, buckets=buckets)
+    start = key_start if key_start is not None else max_key(target, key_col)
+    new = assign_keys(new, list(key_order or keys), key_col, start, ordered=ordered_keys,
+                      buckets=buckets)
     return old.unionByName(new.select(*cols))
 
 

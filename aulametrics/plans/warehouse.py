@@ -21,7 +21,7 @@ from aulametrics.operators.enrollments import (after_watermark, changed_enrollme
                                                current_enrollments)
 from aulametrics.operators.extract import (enrollment_extract, fact_rows, resolve_keys,
                                            unresolved_rows)
-from aulametrics.operators.keys import assign_keys
+from aulametrics.operators.keys import assign_keys, max_key
 from aulametrics.operators.merge import upsert
 from aulametrics.plans.store import Warehouse, advance_watermark, write_star_table
 from aulametrics.schemas import FACT_KEY, PARTIALS, STAR_VIEW_COLUMNS
@@ -35,6 +35,26 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+def merge_facts(previous: DataFrame, incoming: DataFrame, update_cols: list[str],
+                materialize: bool = True) -> DataFrame:
+    """Merge incoming facts into the previous fact, touching only their enrolment years.
+
+    A fact's key includes its enrolment date, so a key never changes year.
+    Only the year partitions present in the incoming rows are joined (the
+    partition filter prunes the others at the scan); the remaining years are
+    carried over by a plain scan, with no shuffle.  New fact ids start above
+    the largest id of the whole fact.  The list of years is bounded by the
+    calendar.
+    """
+    years = [r[0] for r in incoming.select("enrolled_year").distinct().collect()]
+    start = max_key(previous, "fact_id")
+    in_scope = F.col("enrolled_year").isin(*years) if years else F.lit(False)
+    merged = upsert(previous.filter(in_scope), incoming, FACT_KEY, update_cols,
+                    key_col="fact_id", ordered_keys=False, materialize=materialize,
+                    key_start=start)
+    return previous.filter(~in_scope).unionByName(merged)
+
+
 def write_concurrently(out: str, builders: dict[str, Callable[[], DataFrame]]
                        ) -> dict[str, DataFrame]:
     """Build and write independent star tables as concurrent Spark jobs.
@@ -97,9 +117,8 @@ def full_refresh(spark: SparkSession, ops: Ops, warehouse: Warehouse,
     })
     current = holder["current"]
     resolved = _fact_stage(ops, current, dims)
-    _write_fact_and_rejects(out, resolved, lambda: upsert(
-        prev["fact_performance"], fact_rows(resolved), FACT_KEY, FACT_UPDATES,
-        key_col="fact_id", ordered_keys=False, materialize=True))
+    _write_fact_and_rejects(out, resolved, lambda: merge_facts(
+        prev["fact_performance"], fact_rows(resolved), FACT_UPDATES))
     write_star_table(advance_watermark(prev["load_state"], as_of), out, "load_state")
     return out
 
@@ -176,10 +195,8 @@ def incremental_refresh(spark: SparkSession, ops: Ops, warehouse: Warehouse,
     resolved = _fact_stage(ops, changed, dims)
     # One merge: matched facts take the new grades and pass flag but keep
     # completion key, school and fact id; new keys are inserted whole.
-    _write_fact_and_rejects(out, resolved, lambda: upsert(
-        prev["fact_performance"], fact_rows(resolved), FACT_KEY,
-        [*PARTIALS, "final_grade", "passed"], key_col="fact_id", ordered_keys=False,
-        materialize=True))
+    _write_fact_and_rejects(out, resolved, lambda: merge_facts(
+        prev["fact_performance"], fact_rows(resolved), [*PARTIALS, "final_grade", "passed"]))
     write_star_table(advance_watermark(prev["load_state"], as_of), out, "load_state")
     return out
 

@@ -30,8 +30,8 @@ from aulametrics.operators.extract import (enrollment_extract, fact_rows, resolv
                                            unresolved_rows)
 from aulametrics.operators.merge import upsert
 from aulametrics.plans.store import advance_watermark, read_star
-from aulametrics.plans.warehouse import FACT_UPDATES
-from aulametrics.schemas import ENROLLMENT_KEY, FACT_KEY, OPERATIONAL
+from aulametrics.plans.warehouse import FACT_UPDATES, merge_facts
+from aulametrics.schemas import ENROLLMENT_KEY, OPERATIONAL
 from aulametrics.sources.tables import Ops
 
 STATE = "enrollment_state"
@@ -76,8 +76,7 @@ def merge_batch(spark: SparkSession, ops: Ops, batch: DataFrame, root: str, batc
     dims = {name: _overwrite(df, out, name) for name, df in dims.items()}
     extract = enrollment_extract(newer, ops["students"], ops["persons"], ops["schools"])
     resolved = resolve_keys(extract, dims).checkpoint()
-    fact = upsert(star["fact_performance"], fact_rows(resolved), FACT_KEY, FACT_UPDATES,
-                  key_col="fact_id", ordered_keys=False, materialize=True)
+    fact = merge_facts(star["fact_performance"], fact_rows(resolved), FACT_UPDATES)
     _overwrite(fact, out, "fact_performance")
     unresolved_rows(resolved).write.mode("overwrite").parquet(f"{out}/unresolved_facts")
     seen = spark.read.parquet(f"{out}/{STATE}").agg(F.max("updated_at")).first()[0]
