@@ -383,3 +383,57 @@ def teacher_pass_rates(star: DataFrame, teaching: DataFrame) -> DataFrame:
                     exact_mean("final_h", "facts").alias("mean_final"),
                     exact_rate("passes", "facts").alias("pass_rate"),
                     F.coalesce("at_risk", F.lit(0)).cast("long").alias("at_risk")))
+
+
+def headline(star: DataFrame, year: int | None = None, region: str | None = None,
+             school: str | None = None) -> DataFrame:
+    """Headline figures, year-on-year differences, early warning and grade funnel in one row.
+
+    One per-student pre-aggregation over the place (and, with a year, over
+    that year and the one before) feeds a single conditional aggregate, so
+    the dashboard's first three panels cost one shuffle of the slice.
+    """
+    place = slice_facts(star, None, region, school)
+    zero2, zero1 = F.lit(0).cast("decimal(4,2)"), F.lit(0).cast("decimal(4,1)")
+    if year is None:
+        per = per_student(place)
+        now, before = F.lit(True), F.lit(False)
+    else:
+        y = int(year)
+        per = per_student(place.filter(F.col("enrolled_year").isin(y, y - 1)),
+                          ["enrolled_year"])
+        now, before = F.col("enrolled_year") == y, F.col("enrolled_year") == y - 1
+
+    def total(cond: Column, col: str) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col(col))), F.lit(0)).cast("long")
+
+    g = per.agg(
+        count_if(now).alias("students"), total(now, "facts").alias("facts"),
+        total(now, "passes").alias("passes"), F.sum(F.when(now, F.col("final_h"))).alias("final_h"),
+        F.sum(F.when(now, F.col("p1_h"))).alias("p1_h"),
+        F.sum(F.when(now, F.col("p2_h"))).alias("p2_h"),
+        F.sum(F.when(now, F.col("p3_h"))).alias("p3_h"),
+        total(now, "risky").alias("at_risk"),
+        count_if(before).alias("prev_students"), total(before, "facts").alias("prev_facts"),
+        total(before, "passes").alias("prev_passes"),
+        F.sum(F.when(before, F.col("final_h"))).alias("prev_final_h"))
+    g = g.select("*", *[c.alias(n) for c, n in zip(_kpi_columns(), ["_s", "mean_final",
+                                                                     "pass_rate"])][1:],
+                 *[c.alias("prev_" + n) for c, n in zip(_kpi_columns("prev_"),
+                                                        ["students", "mean_final", "pass_rate"])
+                   ][1:])
+    if year is None:
+        diffs = [F.lit(0).cast("long"), F.lit(0).cast("decimal(5,2)"),
+                 F.lit(0).cast("decimal(5,1)")]
+    else:
+        diffs = [(F.col("students") - F.col("prev_students")).cast("long"),
+                 (F.coalesce("mean_final", zero2) - F.coalesce("prev_mean_final", zero2))
+                 .cast("decimal(5,2)"),
+                 (F.coalesce("pass_rate", zero1) - F.coalesce("prev_pass_rate", zero1))
+                 .cast("decimal(5,1)")]
+    return g.select(
+        "students", "mean_final", "pass_rate", diffs[0].alias("students_diff"),
+        diffs[1].alias("mean_diff"), diffs[2].alias("rate_diff"), "at_risk",
+        F.when(F.col("at_risk") > 0, "alert").otherwise("stable").alias("status"),
+        *[exact_mean(F.col(c), F.col("facts")).alias(n) for c, n in
+          [("p1_h", "mean_p1"), ("p2_h", "mean_p2"), ("p3_h", "mean_p3")]])

@@ -29,21 +29,21 @@ def dashboard(tables: dict[str, DataFrame], year: int | None = None, region: str
     Lists are bounded by construction: at most the number of regions (or
     k schools), five subjects and five age bands.
     """
-    view = star_view(tables, with_student=False)
+    view = star_view(tables, with_student=False, with_dates=False)
     sliced = A.slice_facts(view, year, region, school)
-    yoy = A.kpis_yoy(view, year, region, school)
-    kpi = yoy.select(F.struct(
+    head = A.headline(view, year, region, school)
+    kpi = head.select(F.struct(
         F.format_number("students", 0).alias("alumnos"),
         F.col("students_diff").alias("alumnos_dif"),
         F.coalesce(F.format_number("mean_final", 2), F.lit("0.00")).alias("promedio"),
         F.col("mean_diff").alias("promedio_dif"),
         F.concat(F.coalesce(F.format_number("pass_rate", 1), F.lit("0.0")), F.lit("%"))
         .alias("aprobacion"),
-        F.col("rate_diff").alias("aprobacion_dif")).alias("kpi"))
-    risk = A.at_risk(sliced).select(F.struct("at_risk", "status").alias("insight"))
-    funnel = A.grade_funnel(sliced).select(F.struct(
-        F.col("mean_p1").alias("p1"), F.col("mean_p2").alias("p2"),
-        F.col("mean_p3").alias("p3"), F.col("mean_final").alias("final")).alias("embudo"))
+        F.col("rate_diff").alias("aprobacion_dif")).alias("kpi"),
+        F.struct("at_risk", "status").alias("insight"),
+        F.struct(F.col("mean_p1").alias("p1"), F.col("mean_p2").alias("p2"),
+                 F.col("mean_p3").alias("p3"), F.col("mean_final").alias("final"))
+        .alias("embudo"))
     geo = A.geo_drilldown(view, year, region, school)
     level = "region" if A._blank(region) and A._blank(school) else "escuela"
     geo_list = _as_list(geo, [("name", "nombre"), ("pass_rate", "valor")], "geografia")
@@ -53,8 +53,7 @@ def dashboard(tables: dict[str, DataFrame], year: int | None = None, region: str
     ages = _as_list(A.pass_rate_by_age(sliced, tables["dim_student"]),
                     [("age_band", "rango_edad"), ("pass_rate", "aprobacion")], "edades")
     # every part is exactly one row; they are joined on a constant document key
-    parts = [p.withColumn("_doc", F.lit(1)) for p in
-             [kpi, risk, funnel, geo_list, subjects, ages]]
+    parts = [p.withColumn("_doc", F.lit(1)) for p in [kpi, geo_list, subjects, ages]]
     out = parts[0]
     for p in parts[1:]:
         out = out.join(p, "_doc")

@@ -93,3 +93,31 @@ def test_rerun_is_idempotent_and_keys_stable(spark):
     for t in ["dim_student", "dim_location", "dim_subject", "dim_date", "fact_performance"]:
         assert first[t].exceptAll(second[t]).count() == 0
         assert second[t].exceptAll(first[t]).count() == 0
+
+
+def test_headline_matches_separate_panels(star):
+    view = W.star_view(star, with_student=False, with_dates=False)
+    for year in [None, 2024, 2025, 2026]:
+        h = one(A.headline(view, year))
+        k = one(A.kpis_yoy(view, year))
+        sliced = A.slice_facts(view, year)
+        r = one(A.at_risk(sliced))
+        f = one(A.grade_funnel(sliced))
+        assert tuple(h)[:6] == tuple(k)
+        assert (h.at_risk, h.status) == (r.at_risk, r.status)
+        assert (h.mean_p1, h.mean_p2, h.mean_p3) == (f.mean_p1, f.mean_p2, f.mean_p3)
+
+
+def test_dashboard_document(star):
+    import json
+
+    from aulametrics.plans.dashboard import dashboard
+    doc = json.loads(one(dashboard(star, 2025)).json)
+    assert doc["kpi"]["alumnos"] == "4" and doc["kpi"]["promedio"] == "4.04"
+    assert doc["kpi"]["aprobacion"] == "50.0%" and doc["kpi"]["alumnos_dif"] == 1
+    assert doc["insight"] == {"at_risk": 1, "status": "alert"}
+    assert doc["geo_nivel"] == "region"
+    assert [g["nombre"] for g in doc["geografia"]] == ["North", "South"]
+    assert len(doc["materias"]) <= 5 and set(doc["embudo"]) == {"p1", "p2", "p3", "final"}
+    school = json.loads(one(dashboard(star, None, school="beta")).json)
+    assert school["geo_nivel"] == "escuela" and school["geografia"][0]["nombre"] == "Beta"
