@@ -257,5 +257,5 @@ def star_view(tables: dict[str, DataFrame], with_student: bool = True,
 
 
 def star_facts(tables: dict[str, DataFrame]) -> DataFrame:
-    """The contract view of the facts: one row per enrolment key with names and grades."""
+    """The reporting view of the facts: one row per enrolment key with names and grades."""
     return star_view(tables).select(*STAR_VIEW_COLUMNS)
