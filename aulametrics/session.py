@@ -22,7 +22,8 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
     """Build (or reuse) a session with the settings the jobs rely on.
 
     UTC session time, adaptive execution with skew-join handling and
-    partition coalescing, and no web UI.
+    partition coalescing, checkpoint files removed by Spark once no longer
+    referenced, and no web UI.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +34,7 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "static")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
