@@ -8,7 +8,6 @@ the setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,26 +49,26 @@ def work_dir(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
     session runs in local mode, a fresh temporary folder is created and
     registered; on a cluster an unset value is an error, because a machine-local
-    folder would not survive the loss of an executor.
+    folder would not survive the loss of an executor.  The folder is the same on
+    every call of a session.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
+    folder = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if not folder:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
-        current = tempfile.mkdtemp(prefix="aulametrics-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    sc.setCheckpointDir(current)
-    return current.rstrip("/")
+        folder = tempfile.mkdtemp(prefix="aulametrics-")
+    if not spark.conf.get(CHECKPOINT_CONF, None):
+        spark.conf.set(CHECKPOINT_CONF, folder)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, never reused folder under the working folder for one job run."""
-    base = work_dir(spark)
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A never reused path under the working folder for one job run.
+
+    Spark's writers create the folder, so the path may lie in any store they reach.
+    """
+    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
