@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulametrics.llm.licence_texts import LICENCES, SPELLINGS
+from aulametrics.llm.storage import share_library
 
 _WORD = re.compile(r"[^\W_]+")
 _COPYRIGHT = re.compile(r"\W*(?:copyright\b.*(?:\d{4}|©|\(c\)|[<\[])|©|\(c\)\s*\d{4}|all rights reserved\b)")
@@ -68,6 +69,7 @@ def find_licences(docs: DataFrame, licences: list[tuple[str, str]] = LICENCES) -
     blank texts have none, repeated rows with one doc_id share their findings, an
     empty table gives an empty result, and other columns are ignored.
     """
+    share_library(docs.sparkSession)
     known = docs.sparkSession.createDataFrame(
         [(bytearray(d), name) for d, name in {digest(canonical(text)[0]): name for name, text in licences}.items()],
         "digest binary, known string")

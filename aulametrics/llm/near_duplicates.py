@@ -9,7 +9,8 @@
    threshold are left out.
 4. Each class is first compared with its most similar band leader only.  Most
    groups are joined by that, and just the bands that still span several groups
-   are searched for further pairs, so no group is ever expanded into all pairs.
+   are searched for further pairs, with eight times as many minima, so no group is
+   ever expanded into all pairs.
 5. Every link is confirmed on the full shingle sets of both texts.
 
 A pair at the threshold shares a band with a probability of 1 - 5e-6.
@@ -27,19 +28,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulametrics.llm.components import components
-from aulametrics.llm.storage import saved
+from aulametrics.llm.storage import saved, share_library
 
 WORDS = 5
 #: Link documents whose sets' intersection is at least this many hundredths of the union.
 PERCENT = 75
 HASHES, BAND_ROWS, BITS = 128, 4, 4
+#: Minima for a second, finer estimate where many classes resemble each other.
+FINE_HASHES = 1024
 #: Estimates this far below the threshold, five standard deviations, rule a pair out.
-SLACK = 0.2
+SLACK, FINE_SLACK = 0.2, 0.07
 #: Distinct words whose hashes a task remembers at a time.
 REMEMBERED = 500_000
 
-_MULTIPLIERS = (np.random.default_rng(11).integers(1, 1 << 32, HASHES, dtype=np.uint64) | 1).astype(np.uint32)
-_OFFSETS = np.random.default_rng(12).integers(0, 1 << 32, HASHES, dtype=np.uint64).astype(np.uint32)
+_MULTIPLIERS = (np.random.default_rng(11).integers(1, 1 << 32, FINE_HASHES, dtype=np.uint64) | 1).astype(np.uint32)
+_OFFSETS = np.random.default_rng(12).integers(0, 1 << 32, FINE_HASHES, dtype=np.uint64).astype(np.uint32)
 _PLACES = np.random.default_rng(13).integers(1, 1 << 63, WORDS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -79,17 +82,23 @@ def shingles(text: bytes | None, hashes: _WordHashes) -> np.ndarray:
     return np.unique(_mixed(total))
 
 
-def minima(found: np.ndarray) -> np.ndarray:
+def minima(found: np.ndarray, hashes: int = HASHES) -> np.ndarray:
     """The smallest value of each of the hash functions over a set of shingles."""
     short = (found >> np.uint64(32)).astype(np.uint32)
-    least = np.full(HASHES, 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(short), 4096):
-        hashed = _MULTIPLIERS[:, None] * short[None, i:i + 4096]
-        hashed += _OFFSETS[:, None]
+    least = np.full(hashes, 0xFFFFFFFF, np.uint32)
+    step = (1 << 19) // hashes
+    for i in range(0, len(short), step):
+        hashed = _MULTIPLIERS[:hashes, None] * short[None, i:i + step]
+        hashed += _OFFSETS[:hashes, None]
         np.minimum(least, hashed.min(axis=1), out=least)
     return least
 
 
+def packed(least: np.ndarray) -> np.ndarray:
+    """The lowest bits of minima as planes of 64-bit integers, one plane after another."""
+    return np.concatenate([np.packbits((least >> np.uint32(b)) & np.uint32(1)) for b in range(BITS)]).view(np.int64)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = _WordHashes()
     for batch in batches:
@@ -104,21 +113,28 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least = minima(found)
             rows = least.reshape(-1, BAND_ROWS)
             bands.append([xxhash.xxh3_64_intdigest(row.tobytes(), seed=i) - (1 << 63) for i, row in enumerate(rows)])
-            planes.append(np.concatenate([np.packbits((least >> np.uint32(b)) & np.uint32(1)) for b in range(BITS)])
-                          .view(np.int64))
+            planes.append(packed(least))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
              pa.array(bands, pa.list_(pa.int64())), pa.array(planes, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "set_key", "bands", "planes"])
 
 
-def similarity(one: Column, two: Column) -> Column:
+def _fine_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = _WordHashes()
+    for batch in batches:
+        planes = [packed(minima(shingles(t.as_py(), hashes), FINE_HASHES)) for t in batch["text"].cast(pa.binary())]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["bands"], pa.array(planes, pa.list_(pa.int64()))],
+                                         ["node", "bands_a", "fine_a"])
+
+
+def similarity(one: Column, two: Column, hashes: int = HASHES) -> Column:
     """Estimated Jaccard similarity from two packed signatures, corrected for chance matches."""
-    words = HASHES // 64
+    words = hashes // 64
     unlike = [F.get(one, F.lit(i)).bitwiseXOR(F.get(two, F.lit(i))) for i in range(BITS * words)]
     differ = sum((F.bit_count(reduce(Column.bitwiseOR, unlike[w::words])) for w in range(words)), F.lit(0))
     chance = 1 / (1 << BITS)
-    return ((1 - differ / HASHES) - chance) / (1 - chance)
+    return ((1 - differ / hashes) - chance) / (1 - chance)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,6 +174,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     An empty table gives an empty result; other columns of
     ``docs`` are ignored.
     """
+    share_library(docs.sparkSession)
     signed = saved(docs.select("doc_id", "text").mapInArrow(
         _signatures, "doc_id long, n_shingles long, set_key binary, bands array<long>, planes array<long>"), "signatures")
     usable = signed.where("doc_id is not null and set_key is not null")
@@ -183,10 +200,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .select("band", "a", F.coalesce("component", "a").alias("group_a")))
     split = (placed.groupBy("band").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high"))
              .where("low < high").select("band"))
-    unsettled = saved(placed.join(split, "band").join(mine, "a"), "unsettled")
-    other = unsettled.select("band", F.col("a").alias("b"), F.col("group_a").alias("group_b"),
-                             F.col("planes_a").alias("planes_b"))
-    further = saved(unsettled.join(other, "band").where("group_a > group_b").where(alike >= likely)
+    unsettled = saved(placed.join(split, "band"), "unsettled")
+    wanted = unsettled.select(F.col("a").alias("doc_id")).distinct().join(classes.select("doc_id", "bands"), "doc_id")
+    fine = saved(texts.join(wanted, "doc_id").select("doc_id", "text", "bands")
+                 .mapInArrow(_fine_signatures, "node long, bands_a array<long>, fine_a array<long>"), "fine-signatures")
+    one = unsettled.join(fine, F.col("a") == F.col("node")).select("band", "a", "group_a", "bands_a", "fine_a")
+    other = one.select("band", *[F.col(f"{c}_a").alias(f"{c}_b") for c in ("group", "bands", "fine")], F.col("a").alias("b"))
+    still_likely = similarity(F.col("fine_a"), F.col("fine_b"), FINE_HASHES) >= PERCENT / 100 - FINE_SLACK
+    first_met = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")
+    further = saved(one.join(other, "band").where((F.col("group_a") > F.col("group_b")) & still_likely & first_met)
                     .select("a", "b").distinct().join(closest, ["a", "b"], "left_anti"), "further")
     if not further.isEmpty():
         grouped = components(links.unionByName(confirmed(further, texts)))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulametrics.llm.storage import saved
+from aulametrics.llm.storage import saved, share_library
 
 #: An element is a template if at least this many pages and this share of a host's pages hold it.
 MIN_PAGES, MIN_SHARE = 5, 0.1
@@ -208,6 +208,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
     As each template takes a fixed share of a host's pages, a host can have only a
     few times as many templates as its pages have elements.
     """
+    share_library(pages.sparkSession)
     hashed = saved(_hosted(pages).where("host <> ''").select("host", "html")
                    .mapInArrow(_hashed, "host string, subtrees array<long>"), "subtrees")
     sizes = hashed.groupBy("host").agg(F.count("*").alias("pages"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,6 +17,14 @@ BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 FILTER_BITS = 1 << 26
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers started from now on import this library from where the session found it."""
+    folder = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    known = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if folder not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [folder, known]))
+
+
 @contextmanager
 def small_batches(spark: SparkSession, size: str = "32m") -> Iterator[None]:
     """Within this block, Arrow batches sent to Python hold about ``size`` at most."""
@@ -37,6 +46,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     than the tasks it ran.  Batches sent to Python on the way are kept small, as
     rows may hold very long texts.
     """
+    share_library(df.sparkSession)
     path = f"{new_run_dir(df.sparkSession, label)}.parquet"
     with small_batches(df.sparkSession):
         df.write.parquet(path)

@@ -28,6 +28,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aulametrics.llm.storage import share_library
+
 #: Bytes of text in a block, which one task holds together with its distinct words.
 BLOCK_BYTES = 48 << 20
 VOCABULARY = "word_bpe_49k.json"
@@ -119,6 +121,7 @@ def encode(docs: DataFrame, tokenizer_dir: str, vocabulary: str = VOCABULARY) ->
     white space, drop it and lower-case its input.
     """
     spark = docs.sparkSession
+    share_library(spark)
     spark.sparkContext.addFile(os.path.join(tokenizer_dir, vocabulary))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
@@ -146,5 +149,6 @@ def decode(encoded: DataFrame, tokenizer_dir: str, vocabulary: str = VOCABULARY)
 
     No ids give an empty text.
     """
+    share_library(encoded.sparkSession)
     encoded.sparkSession.sparkContext.addFile(os.path.join(tokenizer_dir, vocabulary))
     return encoded.select("doc_id", "ids").mapInArrow(_joined_pieces(vocabulary), "doc_id long, ids binary, decoded string")

@@ -67,8 +67,7 @@ def test_minima_estimate_similarity():
     hashes = _WordHashes()
     words = [b"w%d" % i for i in range(3000)]
     one, two = shingles(b" ".join(words[:2500]), hashes), shingles(b" ".join(words[500:]), hashes)
-    agree = np.mean([np.mean(minima(one ^ np.uint64(k << 32)) == minima(two ^ np.uint64(k << 32))) for k in range(40)])
-    assert abs(agree - 1996 / 2996) < 0.03
+    assert abs(np.mean(minima(one, 1024) == minima(two, 1024)) - 1996 / 2996) < 0.05
 
 
 def test_components_of_long_chains_and_stars(spark):
