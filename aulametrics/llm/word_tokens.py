@@ -20,7 +20,7 @@ import os
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from aulametrics.llm.storage import share_library
 
 #: Bytes of text in a block, which one task holds together with its distinct words.
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 32 << 20
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -71,13 +71,13 @@ def _word_lists(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             dealt = _shards_of(found.pop(block), shards)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(dealt, pa.int32()), pa.array([block] * len(dealt), pa.int32()),
-                 pa.array([b"\n".join(words) for words in dealt.values()], pa.binary())], ["shard", "of_block", "words"])
+                 pa.array([compress(b"\n".join(words), 1) for words in dealt.values()], pa.binary())], ["shard", "of_block", "words"])
     return lists
 
 
 def _encoded_lists(name: str) -> Callable[[pa.Table], pa.Table]:
     def encoded(table: pa.Table) -> pa.Table:
-        lists = [words.split(b"\n") for words in table["words"].to_pylist()]
+        lists = [decompress(words).split(b"\n") for words in table["words"].to_pylist()]
         distinct = list(set().union(*lists))
         ids = {}
         for i in range(0, len(distinct), 10_000):
@@ -87,8 +87,8 @@ def _encoded_lists(name: str) -> Callable[[pa.Table], pa.Table]:
         counts, joined = [], []
         for words in lists:
             own = [ids[w] for w in words]
-            counts.append(np.array([len(x) for x in own], "<u4").tobytes())
-            joined.append(np.array([i for x in own for i in x], "<u4").tobytes())
+            counts.append(compress(np.array([len(x) for x in own], "<u4").tobytes(), 1))
+            joined.append(compress(np.array([i for x in own for i in x], "<u4").tobytes(), 1))
         return pa.table({"shard": table["shard"], "of_block": table["of_block"],
                          "counts": pa.array(counts, pa.binary()), "word_ids": pa.array(joined, pa.binary())})
     return encoded
@@ -100,8 +100,8 @@ def _placed(shards: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         dealt = _shards_of({w for text in column for w in words_of(text.as_py())}, shards)
         ids = {}
         for shard, counts, joined in zip(lists["shard"].to_pylist(), lists["counts"].to_pylist(), lists["word_ids"].to_pylist()):
-            ends = np.cumsum(np.frombuffer(counts, "<u4"), dtype=np.int64) * 4
-            start = 0
+            ends = np.cumsum(np.frombuffer(decompress(counts), "<u4"), dtype=np.int64) * 4
+            joined, start = decompress(joined), 0
             for word, end in zip(dealt.pop(shard), ends.tolist()):
                 ids[word] = joined[start:end]
                 start = end
