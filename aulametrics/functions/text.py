@@ -1,10 +1,9 @@
 """Text comparison that ignores case and accents while white space counts.
 
 Names, numbers and e-mails are compared by a folded form: accented Latin
-letters are replaced by their base letter and everything is lower-cased.  The
-accent table is derived from Unicode decompositions of the Latin-1 Supplement
-and Latin Extended-A blocks, so it covers Spanish and the other Western
-European alphabets.  Folding is one ``translate`` plus one ``lower``: both run
+letters are replaced by their base letter, combining marks vanish and everything
+is lower-cased.  The accent table is derived from the Unicode decompositions of
+all Latin letters.  Folding is one ``translate`` plus one ``lower``: both run
 inside whole-stage code generation.
 """
 
@@ -18,13 +17,14 @@ from pyspark.sql import functions as F
 
 def _accent_table() -> tuple[str, str]:
     src, dst = [], []
-    for code in range(0x00C0, 0x0180):
+    for code in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
             src.append(ch)
             dst.append(base.lower())
-    return "".join(src), "".join(dst)
+    marks = "".join(map(chr, range(0x0300, 0x0370)))  # without a counterpart, these are deleted
+    return "".join(src) + marks, "".join(dst)
 
 
 ACCENTED, UNACCENTED = _accent_table()

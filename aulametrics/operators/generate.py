@@ -1,13 +1,13 @@
 """Benchmark tables generated from existing ones with the seed script's formulas.
 
-Sizes follow the input tables, so the same jobs produce large benchmark data
-from large inputs.  Draws use an integer hash that any SQL engine can compute,
-so generated tables are reproducible outside Spark.
+Teaching assignments follow the number of teachers and draw from all subjects.
+Enrolments are defined for the first 5,000 student ids only, whatever the size of
+the student table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulametrics.functions.grades import final_grade
@@ -20,12 +20,6 @@ FIRST_COHORT = "2024-08-01"
 MONTHS_TO_COMPLETE = 5
 COMPLETING_LEVELS = 9
 MAX_STUDENT = 5000
-TEACHING_SUBJECT_RANGE = 55
-
-
-def mix(x: Column) -> Column:
-    """A 32-bit multiplicative hash of a non-negative integer (Knuth's constant)."""
-    return F.pmod(x.cast("long") * F.lit(2654435761), F.lit(4294967296))
 
 
 def generate_enrollments(students: DataFrame) -> DataFrame:
@@ -58,15 +52,12 @@ def generate_enrollments(students: DataFrame) -> DataFrame:
 
 
 def generate_teaching(teachers: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Each teacher gets 2 to 6 hashed draws of a subject id in 1..55.
-
-    Repeated draws collapse, and ids without a subject are dropped.
-    """
-    t = teachers.select(F.col("person_id").alias("teacher_id")).distinct()
-    draws = t.select("teacher_id", F.explode(F.sequence(
-        F.lit(1), F.lit(2) + F.pmod(mix(F.col("teacher_id")), F.lit(5)))).alias("j"))
-    picked = draws.select("teacher_id", (F.pmod(mix(F.col("teacher_id") * 64 + F.col("j")),
-                                                F.lit(TEACHING_SUBJECT_RANGE)) + 1)
-                          .cast("long").alias("subject_id"))
-    return (picked.join(subjects.select("subject_id"), "subject_id", "left_semi")
-            .distinct().select("teacher_id", "subject_id"))
+    """Each teacher gets 2 to 6 hashed draws from all of ``subjects``; repeated draws collapse."""
+    catalogue = subjects.select("subject_id").distinct()
+    numbered = catalogue.withColumn("_nth", F.row_number().over(Window.orderBy("subject_id")) - 1)
+    teacher = teachers.select(F.col("person_id").alias("teacher_id")).distinct()
+    draws = teacher.select("teacher_id", F.explode(F.sequence(
+        F.lit(1), F.lit(2) + F.pmod(F.xxhash64("teacher_id"), F.lit(5)).cast("int"))).alias("j"))
+    picked = draws.select("teacher_id", F.pmod(F.xxhash64("teacher_id", "j"), F.lit(max(1, catalogue.count())))
+                          .alias("_nth"))
+    return picked.join(numbered, "_nth").select("teacher_id", "subject_id").distinct()

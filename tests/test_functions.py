@@ -4,6 +4,7 @@ import decimal
 
 from pyspark.sql import functions as F
 
+from aulametrics.operators.generate import generate_teaching
 from aulametrics.functions.grades import exact_mean, exact_rate, final_grade
 from aulametrics.functions.text import fold, fold_like
 
@@ -43,3 +44,16 @@ def test_fold_and_like_ignore_case_and_accents(spark):
     assert [r.a for r in rows] == [True, False]
     assert [r.b for r in rows] == [True, False]
     assert [r.c for r in rows] == [True, True]
+
+
+def test_fold_ignores_combining_marks_and_rare_accents(spark):
+    rows = spark.createDataFrame([("José Ñúñez",), ("JOSÉ ÑÚÑEZ",), ("jose nunez",), ("jose nụnez",)], "name string")
+    assert {r[0] for r in rows.select(fold("name")).collect()} == {"jose nunez"}
+
+
+def test_teaching_draws_reach_all_subjects_for_large_ids(spark):
+    teachers = spark.range(10 ** 12, 10 ** 12 + 400).withColumnRenamed("id", "person_id")
+    subjects = spark.range(1, 301).withColumnRenamed("id", "subject_id")
+    drawn = generate_teaching(teachers, subjects)
+    assert drawn.select("subject_id").distinct().count() > 250
+    assert 2 * 400 * 0.9 < drawn.count() <= 6 * 400
