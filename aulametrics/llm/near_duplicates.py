@@ -9,8 +9,8 @@
    threshold are left out.
 4. Each class is first compared with its most similar band leader only.  Most
    groups are joined by that, and just the bands that still span several groups
-   are searched for further pairs, with eight times as many minima, so no group is
-   ever expanded into all pairs.
+   are searched for further pairs, with eight times as many minima.  That search
+   works through cells of two blocks of a band, so a crowded band is many tasks' work.
 5. Every link is confirmed on the full shingle sets of both texts.
 
 A pair at the threshold shares a band with a probability of 1 - 5e-6.
@@ -38,6 +38,8 @@ HASHES, BAND_ROWS, BITS = 128, 4, 4
 FINE_HASHES = 1024
 #: Estimates this far below the threshold, five standard deviations, rule a pair out.
 SLACK, FINE_SLACK = 0.2, 0.07
+#: Classes of a band that are compared as one block with another.
+BLOCK = 256
 #: Distinct words whose hashes a task remembers at a time.
 REMEMBERED = 500_000
 
@@ -125,16 +127,41 @@ def _fine_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         planes = [packed(minima(shingles(t.as_py(), hashes), FINE_HASHES)) for t in batch["text"].cast(pa.binary())]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["bands"], pa.array(planes, pa.list_(pa.int64()))],
-                                         ["node", "bands_a", "fine_a"])
+                                         ["node", "bands", "fine"])
 
 
-def similarity(one: Column, two: Column, hashes: int = HASHES) -> Column:
+def similarity(one: Column, two: Column) -> Column:
     """Estimated Jaccard similarity from two packed signatures, corrected for chance matches."""
-    words = hashes // 64
+    words = HASHES // 64
     unlike = [F.get(one, F.lit(i)).bitwiseXOR(F.get(two, F.lit(i))) for i in range(BITS * words)]
     differ = sum((F.bit_count(reduce(Column.bitwiseOR, unlike[w::words])) for w in range(words)), F.lit(0))
     chance = 1 / (1 << BITS)
-    return ((1 - differ / hashes) - chance) / (1 - chance)
+    return ((1 - differ / HASHES) - chance) / (1 - chance)
+
+
+def _alike(cell: pa.Table) -> pa.Table:
+    """Pairs from different groups in one cell of a band whose fine estimate comes near the threshold.
+
+    Pairs that share several bands are only returned in the one with the lowest key.
+    """
+    def matrix(name: str) -> np.ndarray:
+        return cell[name].combine_chunks().flatten().to_numpy().reshape(cell.num_rows, -1)
+
+    ids, groups, blocks = (cell[n].to_numpy() for n in ("a", "group_a", "block"))
+    bands, planes, band = matrix("bands"), matrix("fine").view(np.uint64).reshape(cell.num_rows, BITS, -1), cell["band"][0].as_py()
+    chance = 1 / (1 << BITS)
+    most = (1 - chance) * (1 - PERCENT / 100 + FINE_SLACK) * FINE_HASHES
+    one_block = (blocks == blocks[0]).all()
+    found_a, found_b = [], []
+    for row in range(cell.num_rows):
+        others = np.flatnonzero((groups < groups[row]) & (one_block | (blocks != blocks[row])))
+        differ = np.bitwise_count(np.bitwise_or.reduce(planes[others] ^ planes[row], axis=1)).sum(axis=1, dtype=np.int64)
+        others = others[differ <= most]
+        shared = np.where(bands[others] == bands[row], bands[row], np.iinfo(np.int64).max)
+        others = others[shared.min(axis=1) == band]
+        found_a.append(np.full(len(others), ids[row]))
+        found_b.append(ids[others])
+    return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,18 +225,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     placed = (members.join(grouped, F.col("a") == F.col("node"), "left")
               .select("band", "a", F.coalesce("component", "a").alias("group_a")))
-    split = (placed.groupBy("band").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high"))
-             .where("low < high").select("band"))
+    split = (placed.groupBy("band").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high"), F.count("*").alias("size"))
+             .where("low < high").select("band", F.expr(f"(size - 1) div {BLOCK}").alias("last_block")))
     unsettled = saved(placed.join(split, "band"), "unsettled")
     wanted = unsettled.select(F.col("a").alias("doc_id")).distinct().join(classes.select("doc_id", "bands"), "doc_id")
     fine = saved(texts.join(wanted, "doc_id").select("doc_id", "text", "bands")
-                 .mapInArrow(_fine_signatures, "node long, bands_a array<long>, fine_a array<long>"), "fine-signatures")
-    one = unsettled.join(fine, F.col("a") == F.col("node")).select("band", "a", "group_a", "bands_a", "fine_a")
-    other = one.select("band", *[F.col(f"{c}_a").alias(f"{c}_b") for c in ("group", "bands", "fine")], F.col("a").alias("b"))
-    still_likely = similarity(F.col("fine_a"), F.col("fine_b"), FINE_HASHES) >= PERCENT / 100 - FINE_SLACK
-    first_met = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")
-    further = saved(one.join(other, "band").where((F.col("group_a") > F.col("group_b")) & still_likely & first_met)
-                    .select("a", "b").distinct().join(closest, ["a", "b"], "left_anti"), "further")
+                 .mapInArrow(_fine_signatures, "node long, bands array<long>, fine array<long>"), "fine-signatures")
+    cells = (unsettled.withColumn("block", F.pmod(F.xxhash64("a"), F.col("last_block") + 1))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last_block")))
+             .withColumn("cell", F.struct(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+             .join(fine, F.col("a") == F.col("node")).select("band", "cell", "block", "a", "group_a", "bands", "fine"))
+    further = saved(cells.groupBy("band", "cell").applyInArrow(_alike, "a long, b long")
+                    .distinct().join(closest, ["a", "b"], "left_anti"), "further")
     if not further.isEmpty():
         grouped = components(links.unionByName(confirmed(further, texts)))
 
