@@ -16,6 +16,8 @@ from aulametrics.llm.storage import flag_members, membership_pages, saved
 
 #: Characters that the second step looks at.
 PREFIX_CHARS = 256
+#: Groups with more than one in so many rows are joined by broadcast: there can't be more of them than this.
+LARGE_ONE_IN = 1000
 
 
 def without_space(text: Column) -> Column:
@@ -56,9 +58,13 @@ def find_copies(docs: DataFrame, digest_all: bool = False) -> DataFrame:
         (digest if digest_all else F.when(F.col("head_repeats"), digest)).alias("text_sha256")),
         "text-digests")
     best = F.max(F.struct("chars", F.col("doc_id").isNotNull(), (-F.col("doc_id")).alias("least")))
-    groups = (rows.where("head_repeats").groupBy(F.col("text_sha256").alias("group_digest"))
-              .agg(F.count("*").alias("copies"), (-best["least"]).alias("best_id")))
+    groups = saved(rows.where("head_repeats").groupBy(F.col("text_sha256").alias("group_digest"))
+                   .agg(F.count("*").alias("copies"), (-best["least"]).alias("best_id")).where("copies > 1"), "copy-groups")
+    large = F.col("copies") * LARGE_ONE_IN > rows.count()
+    same = F.col("text_sha256") == F.col("group_digest")
+    crowded, others = F.broadcast(groups.where(large)), groups.where(~large)
+    joined = rows.join(crowded, same).unionByName(rows.join(crowded, same, "left_anti").join(others, same, "left"))
     keep = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("best_id"))
-    return (rows.join(groups, F.col("head_repeats") & (F.col("text_sha256") == F.col("group_digest")), "left")
+    return (joined
             .select("doc_id", keep.alias("keep_id"), F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
                     F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256"))
