@@ -5,14 +5,16 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aulametrics.plans import warehouse as wh_plans
 from aulametrics.plans.store import Warehouse, read_star
+from aulametrics.schemas import OPERATIONAL_TABLES
 from aulametrics.session import new_run_dir
 from aulametrics.sources.tables import Ops, read_ops
 
 _LOCK = threading.Lock()
-_BUILT: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple[str, str], tuple[tuple, str]] = {}
 
 
 def ops_of(spark: SparkSession, root: str) -> Ops:
@@ -26,15 +28,27 @@ def ops_of(spark: SparkSession, root: str) -> Ops:
     return read_ops(spark, root)
 
 
+def source_state(spark: SparkSession, root: str) -> tuple:
+    """Number and fingerprint of the table files under ``root``: names, sizes and times, not contents."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([f"{root}/{t}.parquet" for t in OPERATIONAL_TABLES]))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(mark)).first())
+
+
 def warehouse_path(spark: SparkSession, root: str) -> str:
-    """Snapshot folder of a full refresh of ``root`` on an empty warehouse, built once per session."""
+    """Snapshot folder of a full refresh of ``root`` on an empty warehouse.
+
+    Built once per session, and again when the files of the tables have changed.
+    """
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
     with _LOCK:
-        path = _BUILT.get(key)
-        if path is None:
+        state = source_state(spark, root)
+        built, path = _BUILT.get(key, (None, None))
+        if built != state:
             wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
             path = wh_plans.full_refresh(spark, ops_of(spark, root), wh)
-            _BUILT[key] = path
+            _BUILT[key] = state, path
     return path
 
 

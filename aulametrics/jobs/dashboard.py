@@ -84,6 +84,10 @@ def kpis_approx(spark: SparkSession, root: str) -> DataFrame:
     return A.kpis_approx(star(spark, root))
 
 
+def subject_grade_trend(spark: SparkSession, root: str) -> DataFrame:
+    return A.subject_grade_trend(star(spark, root))
+
+
 def kpis_by_year_region(spark: SparkSession, root: str) -> DataFrame:
     return A.kpis_by_year_region(star(spark, root),
                                  warehouse_tables(spark, root)["dim_location"])
@@ -141,6 +145,11 @@ SELECT * FROM (
 PASS_RATE_BY_REGION_SQL = _ranked_names_sql("region_name", rate_sql("p", "n"), "pass_rate")
 TOP_SCHOOLS_SQL = _ranked_names_sql("school_name", rate_sql("p", "n"), "pass_rate", 7)
 CRITICAL_SUBJECTS_SQL = _ranked_names_sql("subject_name", rate_sql("n - p", "n"), "fail_rate", 5)
+SUBJECT_GRADE_TREND_SQL = _F + f""",
+named AS (SELECT *, min(subject_name) OVER (PARTITION BY {fold_sql('subject_name')}) AS name FROM facts)
+SELECT name AS subject_name, enrolled_year, {mean_sql('partial_1')} AS mean_p1, {mean_sql('partial_2')} AS mean_p2,
+       {mean_sql('partial_3')} AS mean_p3, {mean_sql('final_grade')} AS mean_final
+FROM named GROUP BY name, enrolled_year"""
 GEO_DRILLDOWN_SQL = ("SELECT 'region' AS level, position, region_name AS name, pass_rate FROM ("
                      + PASS_RATE_BY_REGION_SQL + ")")
 

@@ -20,6 +20,8 @@ from aulametrics.functions.grades import (both_first_partials_failed, count_if,
 from aulametrics.functions.text import fold
 
 STUDENT = "student_sk"
+GRADE_MEANS = {"mean_p1": "partial_1", "mean_p2": "partial_2", "mean_p3": "partial_3",
+               "mean_final": "final_grade"}
 
 
 def _blank(v: str | None) -> bool:
@@ -82,17 +84,40 @@ def kpis(sliced: DataFrame) -> DataFrame:
 
 def at_risk(sliced: DataFrame) -> DataFrame:
     """Distinct students who failed partials 1 and 2 of one enrolment; alert when any."""
-    s = summarize(sliced)
+    s = (sliced.filter(both_first_partials_failed())
+         .agg(F.count_distinct(STUDENT).cast("long").alias("at_risk")))
     return s.select("at_risk", F.when(F.col("at_risk") > 0, "alert").otherwise("stable")
                     .alias("status"))
 
 
 def grade_funnel(sliced: DataFrame) -> DataFrame:
     """Exact means of each partial and of the final over the slice; NULLs when empty."""
-    s = summarize(sliced)
-    return s.select(*[exact_mean(F.col(c), F.col("facts")).alias(n) for c, n in
-                      [("p1_h", "mean_p1"), ("p2_h", "mean_p2"), ("p3_h", "mean_p3"),
-                       ("final_h", "mean_final")]])
+    return _mean_grades(sliced.agg(*_grade_sums()))
+
+
+def _grade_sums() -> list[Column]:
+    return [F.count(F.lit(1)).alias("facts"),
+            *[F.sum(hundredths(c)).alias(c) for c in GRADE_MEANS.values()]]
+
+
+def _mean_grades(sums: DataFrame, *by: str) -> DataFrame:
+    return sums.select(*by, *[exact_mean(F.col(c), F.col("facts")).alias(n)
+                              for n, c in GRADE_MEANS.items()])
+
+
+def subject_grade_trend(star: DataFrame) -> DataFrame:
+    """Exact means of each partial and of the final per subject name and enrolment year.
+
+    Names are merged ignoring case and accents and shown in their smallest
+    spelling.  Facts are reduced per subject and year before names are folded.
+    """
+    per_subject = (star.groupBy("subject_sk", "enrolled_year")
+                   .agg(F.min("subject_name").alias("spelling"), *_grade_sums())
+                   .withColumn("_name", fold("spelling"))
+                   .withColumn("subject_name", F.min("spelling").over(Window.partitionBy("_name"))))
+    sums = per_subject.groupBy("subject_name", "enrolled_year").agg(
+        *[F.sum(c).alias(c) for c in ["facts", *GRADE_MEANS.values()]])
+    return _mean_grades(sums, "subject_name", "enrolled_year")
 
 
 def kpis_yoy(star: DataFrame, year: int | None = None, region: str | None = None,
@@ -258,15 +283,16 @@ def kpis_all_slices(star: DataFrame, locations: DataFrame) -> DataFrame:
                     "students", *_kpi_columns()[1:], "at_risk"))
 
 
-def kpis_approx(star: DataFrame, rsd: float = 0.01) -> DataFrame:
+def kpis_approx(star: DataFrame, log_size: int = 12) -> DataFrame:
     """Like ``kpis_all_slices`` with an estimated distinct-student count.
 
-    One aggregation per (year, school) with HyperLogLog++ sketches: no
-    per-student shuffle.  ``rsd`` is the sketch's relative standard deviation.
+    One aggregation per (year, school) with HyperLogLog sketches: no
+    per-student shuffle.  A sketch has 2**``log_size`` counters, which gives a
+    relative standard deviation of 1.6% at 12; small groups are counted almost exactly.
     """
     g = star.groupBy("enrolled_year", "location_sk", "school_id").agg(
         F.count(F.lit(1)).cast("long").alias("facts"),
-        F.approx_count_distinct(STUDENT, rsd).cast("double").alias("students"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(STUDENT, log_size)).cast("double").alias("students"),
         F.sum(hundredths("final_grade")).alias("final_h"),
         count_if(F.col("passed") == 1).alias("passes"))
     return g.select("enrolled_year", "school_id", "facts", "students",
@@ -362,9 +388,10 @@ def at_risk_roster(star: DataFrame, dim_student: DataFrame) -> DataFrame:
 def teacher_pass_rates(star: DataFrame, teaching: DataFrame) -> DataFrame:
     """Per teacher, results of every enrolment in the subjects they teach.
 
-    Facts are reduced per subject first (and per subject and student for the
-    early warning), then spread over the teaching bridge, so the fan-out is
-    over subject totals, not over individual enrolments.
+    Facts are reduced per subject first, then spread over the teaching bridge,
+    so the fan-out is over subject totals, not over individual enrolments.  The
+    students at risk in a subject are bitmaps over their dense keys, which are
+    merged per teacher; so a student counts once however many subjects they fail.
     """
     pairs = teaching.select("teacher_id", "subject_id").distinct()
     per_subject = star.groupBy("subject_id").agg(
@@ -374,10 +401,12 @@ def teacher_pass_rates(star: DataFrame, teaching: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).cast("long").alias("subjects"),
                    F.sum("facts").cast("long").alias("facts"),
                    F.sum("passes").alias("passes"), F.sum("final_h").alias("final_h")))
-    risky = (star.filter(both_first_partials_failed()).select("subject_id", STUDENT)
-             .distinct())
-    at_risk = (pairs.join(risky, "subject_id").select("teacher_id", STUDENT).distinct()
-               .groupBy("teacher_id").agg(F.count(F.lit(1)).cast("long").alias("at_risk")))
+    risky = (star.filter(both_first_partials_failed())
+             .groupBy("subject_id", F.bitmap_bucket_number(STUDENT).alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(STUDENT)).alias("students")))
+    at_risk = (pairs.join(risky, "subject_id").groupBy("teacher_id", "bucket")
+               .agg(F.bitmap_count(F.bitmap_or_agg("students")).alias("students"))
+               .groupBy("teacher_id").agg(F.sum("students").alias("at_risk")))
     return (totals.join(at_risk, "teacher_id", "left")
             .select("teacher_id", "subjects", "facts",
                     exact_mean("final_h", "facts").alias("mean_final"),

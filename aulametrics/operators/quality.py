@@ -100,11 +100,11 @@ def check_references(ops: Mapping[str, DataFrame]) -> DataFrame:
     """Foreign keys pointing at nothing, with the number of distinct rows pointing there."""
     out = None
     for child, col, parent, pcol in FOREIGN_KEYS:
-        df = ops[child]
-        rows = df.dropDuplicates(["change_seq"]) if child == "enrollments" else df.distinct()
-        missing = (rows.filter(F.col(col).isNotNull())
-                   .join(ops[parent].select(F.col(pcol).alias(col)), col, "left_anti")
-                   .groupBy(F.col(col).alias("missing_id"))
+        orphans = (ops[child].filter(F.col(col).isNotNull())
+                   .join(ops[parent].select(F.col(pcol).alias(col)), col, "left_anti"))
+        distinct = (orphans.dropDuplicates(["change_seq"]) if child == "enrollments"
+                    else orphans.distinct())
+        missing = (distinct.groupBy(F.col(col).alias("missing_id"))
                    .agg(F.count(F.lit(1)).cast("long").alias("rows"))
                    .select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
                            "missing_id", "rows"))

@@ -16,6 +16,7 @@ CASES = [
     ("critical_subjects_per_school", D.CRITICAL_SUBJECTS_PER_SCHOOL_SQL),
     ("top_schools_per_region", D.TOP_SCHOOLS_PER_REGION_SQL),
     ("at_risk_roster", D.AT_RISK_ROSTER_SQL),
+    ("subject_grade_trend", D.SUBJECT_GRADE_TREND_SQL),
     ("teacher_pass_rates", D.TEACHER_PASS_RATES_SQL),
 ]
 
