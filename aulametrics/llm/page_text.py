@@ -1,8 +1,8 @@
 """Main text of web pages, without the templates of their sites.
 
-Pages are parsed in Spark tasks.  Every element outside a page's declared
-article is hashed with all it contains; elements that recur on a good part of a
-host's pages are the site's template and are deleted.  What marks itself as no
+Pages are parsed in Spark tasks.  Every element, inside or outside a page's
+declared article, is hashed with the text it contains; elements that recur on a
+good part of a host's pages are the site's template and are deleted.  What marks itself as no
 part of the text, such as navigation, forms or adverts, goes as well, so that
 rare templates and small sites are cleaned too.
 """
@@ -10,6 +10,7 @@ rare templates and small sites are cleaned too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -33,6 +34,8 @@ ASIDE = frozenset("head script style noscript template nav footer aside form ifr
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure "
                    "footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td "
                    "tfoot th thead tr ul".split())
+ARTICLE = frozenset(("article", "main"))
+ITEMS = frozenset("li dt dd tr td th tbody thead tfoot caption".split())
 INLINE_LIMIT = frozenset("p h1 h2 h3 h4 h5 h6".split())
 #: Words in class, id or role that mark an element as no part of the article.
 MARKS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies "
@@ -45,15 +48,20 @@ _MARKED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 
 
-@dataclass
+@dataclass(slots=True, eq=False)
 class Element:
-    """An element of a page: where it stands in the source, and what it holds."""
+    """An element of a page, and what it holds."""
 
     tag: str
-    start: int
-    end: int = 0
+    parent: Element | None
     aside: bool = False
     parts: list[Element | str] = field(default_factory=list)
+    #: Digest of the text with its elements, without asides; 0 if there is none.
+    digest: int = 0
+    #: Digest of the innermost article around the element, or else of the page.
+    context: int = 0
+    #: Whether the element may be template.
+    loose: bool = False
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -65,17 +73,20 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return any(w in MARKS for w in marks) or _HIDDEN.search(attributes) is not None
 
 
-def parse(html: str) -> Element:
-    """The tree of a page; unclosed elements end with their parent or the next block."""
-    root = Element("html", 0, len(html))
-    open_elements, at, article = [root], 0, 0
+def parse(html: str) -> list[Element]:
+    """The elements of a page in the order of their start, led by one that holds the page.
 
-    def close(depth: int, end: int) -> None:
-        nonlocal article
-        for element in open_elements[depth:]:
-            element.end = end
-            article -= element.tag in ("article", "main")
+    Unclosed elements end with their parent or the next block.
+    """
+    root = Element("html", None)
+    elements, open_elements, open_blocks, open_tags = [root], [root], [0], Counter()
+    at = 0
+
+    def close(depth: int) -> None:
+        open_tags.subtract(e.tag for e in open_elements[depth:])
         del open_elements[depth:]
+        while open_blocks[-1] >= depth:
+            open_blocks.pop()
 
     while at < len(html):
         token = _TOKEN.search(html, at)
@@ -89,107 +100,129 @@ def parse(html: str) -> Element:
             continue
         tag = token[2].lower()
         if token[1]:
-            depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag), 0)
-            if depth:
-                close(depth, at)
+            if open_tags[tag] > 0:
+                close(next(i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag))
             continue
         if tag in BLOCKS:
-            depth = next((i for i in range(len(open_elements) - 1, 0, -1)
-                          if open_elements[i].tag in BLOCKS), 0)
-            if open_elements[depth].tag in INLINE_LIMIT or tag == open_elements[depth].tag in ("li", "dt", "dd", "td", "tr"):
-                close(depth, token.start())
-        element = Element(tag, token.start(), at, _is_aside(tag, token[3], article > 0))
+            block = open_elements[open_blocks[-1]].tag
+            if block in INLINE_LIMIT or tag == block in ("li", "dt", "dd", "td", "tr"):
+                close(open_blocks[-1])
+        in_article = open_tags["article"] + open_tags["main"] > 0
+        element = Element(tag, open_elements[-1], _is_aside(tag, token[3], in_article))
         open_elements[-1].parts.append(element)
+        elements.append(element)
         if tag in VOID:
             continue
         if tag in RAW:
             ended = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
-            at = element.end = ended.end() if ended else len(html)
+            at = ended.end() if ended else len(html)
             continue
         if len(open_elements) < DEPTH:
-            article += tag in ("article", "main")
+            if tag in BLOCKS:
+                open_blocks.append(len(open_elements))
             open_elements.append(element)
-    close(1, len(html))
-    return root
-
-
-def _articles(element: Element) -> list[Element]:
-    """The outermost declared articles that hold any text."""
-    if element.aside:
-        return []
-    if element.tag in ("article", "main") and _blocks([element], frozenset(), ""):
-        return [element]
-    return [a for part in element.parts if isinstance(part, Element) for a in _articles(part)]
+            open_tags[tag] += 1
+    _compare(elements)
+    return elements
 
 
-def _hash(element: Element, html: str) -> int:
-    return xxhash.xxh3_64_intdigest(" ".join(html[element.start:element.end].split()).encode()) - (1 << 63)
+def _says(part: Element | str) -> bool:
+    return bool(part.digest) if isinstance(part, Element) else not part.isspace()
 
 
-def outer_subtrees(html: str) -> set[int]:
-    """Hashes of the elements that may be template: none that hold or belong to an article.
+def _compare(elements: list[Element]) -> None:
+    """Set what tells whether elements are template: digest, context and loose.
 
-    In a page without a declared article, elements with a main heading or most of
-    the page's source are no candidates either.
+    Loose are elements with lines of their own, as a word in bold may recur in any
+    text.  Those that hold an article or its main heading are not, nor are single
+    items and cells in an article, which recur in different lists and tables.
     """
-    root = parse(html)
-    articles = {id(a) for a in _articles(root)}
-    found: set[int] = set()
-
-    def visit(element: Element) -> bool:
-        """Whether the element holds an article or the main heading."""
-        if id(element) in articles:
-            return True
-        holds = [visit(part) for part in element.parts if isinstance(part, Element)]
-        if any(holds) or not articles and element.tag == "h1" and not element.aside:
-            return True
-        if 2 * (element.end - element.start) <= len(html) and element.tag not in VOID:
-            found.add(_hash(element, html))
-        return False
-
-    visit(root)
+    holders = set()
+    for element in reversed(elements):
+        if not element.aside and (said := [p for p in element.parts if _says(p)]):
+            text = "\0".join(str(p.digest) if isinstance(p, Element) else " ".join(p.split()) for p in said)
+            element.digest = xxhash.xxh3_64_intdigest(f"{element.tag}\0{text}".encode("utf-8", "replace")) - (1 << 63)
+    in_article, lines, items = set(), {elements[0]}, set()
+    elements[0].context = elements[0].digest
+    for element in elements:
+        if not element.digest:
+            continue
+        if element.tag in ARTICLE:
+            element.context = element.digest
+            in_article.add(element)
+        inside = element in in_article
+        said = [p for p in element.parts if _says(p) or isinstance(p, Element) and p.tag == "br"]
+        ends = [True, *(isinstance(p, Element) and (p.tag in BLOCKS or p.tag == "br") for p in said), True]
+        for i, part in enumerate(said):
+            if isinstance(part, Element):
+                part.context = element.context
+                if inside:
+                    in_article.add(part)
+                if part.tag in BLOCKS or element in lines and ends[i] and ends[i + 2]:
+                    lines.add(part)
+                if part.tag in ITEMS or element in items and len(said) == 1:
+                    items.add(part)
+    for element in reversed(elements):
+        if element.digest and (element in holders or element.tag in ARTICLE or element.tag == "h1" and element in in_article):
+            holders.add(element.parent)
+            holders.add(element)
+        element.loose = (element.digest != 0 and element in lines and element not in holders and element.tag not in ("html", "body")
+                         and not (element in items and element in in_article))
+
+
+def _articles(elements: list[Element]) -> list[Element]:
+    """The outermost declared articles that hold any text."""
+    found, closed = [], set()
+    for element in elements:
+        if element.parent in closed or element.aside:
+            closed.add(element)
+        elif element.tag in ARTICLE and element.digest:
+            found.append(element)
+            closed.add(element)
     return found
 
 
-def _blocks(elements: list[Element], templates: frozenset[int], html: str) -> list[str]:
+def loose_elements(html: str) -> set[tuple[int, int]]:
+    """Digests of the elements that may be template, each with that of the article or page around it."""
+    return {(e.digest, e.context) for e in parse(html) if e.loose}
+
+
+def _blocks(elements: list[Element], templates: frozenset[int]) -> list[str]:
     """Text of the blocks under ``elements`` in page order."""
     blocks: list[str] = []
     current: list[str] = []
-
-    def flush() -> None:
-        if text := " ".join("".join(current).split()):
-            blocks.append(text)
-        current.clear()
-
-    def visit(element: Element) -> None:
-        if element.aside or templates and _hash(element, html) in templates:
-            return
-        apart = element.tag in BLOCKS
-        if apart:
-            flush()
-        elif element.tag == "br":
-            current.append(" ")
-        for part in element.parts:
-            if isinstance(part, str):
-                current.append(part)
-            else:
-                visit(part)
-        if apart:
-            flush()
-
-    for element in elements:
-        visit(element)
-        flush()
+    ahead: list[Element | str | None] = [x for e in reversed(elements) for x in (None, e)]  # None ends a block
+    while ahead:
+        part = ahead.pop()
+        if isinstance(part, str):
+            current.append(part)
+        elif part and (part.aside or part.loose and part.digest in templates):
+            continue
+        elif part and part.tag not in BLOCKS:
+            if part.tag == "br":
+                current.append(" ")
+            ahead.extend(reversed(part.parts))
+        else:
+            if text := " ".join("".join(current).split()):
+                blocks.append(text)
+            current.clear()
+            if part:
+                ahead.append(None)
+                ahead.extend(reversed(part.parts))
     return blocks
 
 
 def main_text(html: str | None, templates: list[int] | None = None) -> str:
-    """Text of a page's articles, or else of all that is neither template nor marked as aside."""
+    """Text of a page's articles, or else of the page, without what is template or marked as aside.
+
+    Articles that hold nothing but templates keep them.
+    """
     if not html:
         return ""
-    root = parse(html)
-    articles = _articles(root)
-    return "\n".join(_blocks(articles, frozenset(), html) if articles else _blocks([root], frozenset(templates or ()), html))
+    elements = parse(html)
+    articles = _articles(elements)
+    blocks = _blocks(articles or elements[:1], frozenset(templates or ()))
+    return "\n".join(blocks or _blocks(articles, frozenset()))
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
@@ -198,23 +231,26 @@ def _hosted(pages: DataFrame) -> DataFrame:
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [list(outer_subtrees(h or "")) for h in batch["html"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(found, pa.list_(pa.int64()))], ["host", "subtrees"])
+        found = [(row, *pair) for row, html in enumerate(batch["html"].to_pylist()) for pair in loose_elements(html or "")]
+        rows, digests, contexts = zip(*found) if found else ((), (), ())
+        of_page = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays([batch["host"].take(of_page), batch["page"].take(of_page), pa.array(digests, pa.int64()),
+                                          pa.array(contexts, pa.int64())], ["host", "page", "element", "context"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """Hashes of the recurring elements of each host of ``pages`` (url, html): host, templates.
+    """Digests of the recurring elements of each host of ``pages`` (url, html): host, templates.
 
-    As each template takes a fixed share of a host's pages, a host can have only a
-    few times as many templates as its pages have elements.
+    Only different articles count, or pages where there is none: a text that a
+    host shows under many addresses stays whole.
     """
     share_library(pages.sparkSession)
-    hashed = saved(_hosted(pages).where("host <> ''").select("host", "html")
-                   .mapInArrow(_hashed, "host string, subtrees array<long>"), "subtrees")
-    sizes = hashed.groupBy("host").agg(F.count("*").alias("pages"))
-    return (hashed.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
+    hashed = saved(_hosted(pages).where("host <> ''").select("host", F.xxhash64("html").alias("page"), "html")
+                   .mapInArrow(_hashed, "host string, page long, element long, context long"), "elements")
+    sizes = hashed.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    return (hashed.select("host", "element", "context").distinct().groupBy("host", "element").count()
             .where(F.col("count") >= MIN_PAGES).join(sizes, "host").where(F.col("count") >= MIN_SHARE * F.col("pages"))
-            .groupBy("host").agg(F.sort_array(F.collect_list("subtree")).alias("templates")))
+            .groupBy("host").agg(F.sort_array(F.collect_list("element")).alias("templates")))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,3 +35,15 @@ def test_recurring_elements_go_per_host(spark):
     assert all(found[200 + i] == "The same article everywhere" for i in range(9))
     assert (found[300], found[301], found[None]) == ("no host", "", "odd")
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_blocks_that_recur_inside_articles_go(spark):
+    def page(i):
+        return (f"<main><article><h1>Weekly letter</h1><p>Letter {i} <b>never</b> ends.</p><ul><li>Salt</li><li>{i} eggs</li></ul>"
+                "<div><p>Follow us on all channels</p><p>Written by the editors</p></div></article></main>")
+
+    rows = [(i, f"https://a.example.com/{i}", page(i)) for i in range(8)]
+    rows += [(100 + i, f"https://a.example.com/0?from={i}", page(0)) for i in range(8)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Weekly letter\nLetter {i} never ends.\nSalt\n{i} eggs" for i in range(8)} | {
+        100 + i: "Weekly letter\nLetter 0 never ends.\nSalt\n0 eggs" for i in range(8)}
