@@ -37,14 +37,23 @@ BLOCKS = frozenset("address article aside blockquote body center dd details dial
 ARTICLE = frozenset(("article", "main"))
 ITEMS = frozenset("li dt dd tr td th tbody thead tfoot caption".split())
 INLINE_LIMIT = frozenset("p h1 h2 h3 h4 h5 h6".split())
-#: Words in class, id or role that mark an element as no part of the article.
+#: Whole names in class, id or role that mark an element as no part of the article.
 MARKS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies "
                   "consent gdpr notice notices alert sidebar menu nav navbar navigation breadcrumb breadcrumbs header "
                   "masthead footer contentinfo complementary comment comments disqus reply replies share sharing social "
-                  "newsletter subscribe signup login popup modal dialog related search widget".split())
+                  "newsletter subscribe signup login popup modal dialog related search widget "
+                  "ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle cookie-banner cookie-bar cookie-consent "
+                  "cookie-notice cookie-popup site-header page-footer site-footer main-menu main-nav main-navigation nav-menu "
+                  "site-nav site-navigation top-nav comment-form comment-list comments-area comments-section share-buttons "
+                  "share-links sharing-buttons social-icons social-links social-media social-share newsletter-form "
+                  "newsletter-signup related-articles related-posts search-box search-form sidebar-left sidebar-right "
+                  "widget-area".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Whether an element is kept, goes unless it holds the article or its main heading, or goes in any case.
+KEPT, MARKED, ASIDE_TAG = range(3)
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.DOTALL)
-_MARKED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_MARKED = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 
 
@@ -54,7 +63,7 @@ class Element:
 
     tag: str
     parent: Element | None
-    aside: bool = False
+    aside: int = KEPT
     parts: list[Element | str] = field(default_factory=list)
     #: Digest of the text with its elements, without asides; 0 if there is none.
     digest: int = 0
@@ -64,13 +73,17 @@ class Element:
     loose: bool = False
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not in_article:
-        return True
+def _aside(tag: str, attributes: str, in_article: bool) -> int:
+    if tag in ASIDE:
+        return ASIDE_TAG
+    if tag == "header" and not in_article:
+        return MARKED
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    marks = (w for m in _MARKED.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()))
-    return any(w in MARKS for w in marks) or _HIDDEN.search(attributes) is not None
+        return KEPT
+    # The id of a heading is the target of links and repeats its words.
+    names = (n for m in _MARKED.finditer(attributes) if tag not in HEADINGS or m[1].lower() != "id"
+             for n in (m[2] or m[3] or m[4] or "").lower().split())
+    return MARKED if any(n in MARKS for n in names) or _HIDDEN.search(attributes) else KEPT
 
 
 def parse(html: str) -> list[Element]:
@@ -108,7 +121,7 @@ def parse(html: str) -> list[Element]:
             if block in INLINE_LIMIT or tag == block in ("li", "dt", "dd", "td", "tr"):
                 close(open_blocks[-1])
         in_article = open_tags["article"] + open_tags["main"] > 0
-        element = Element(tag, open_elements[-1], _is_aside(tag, token[3], in_article))
+        element = Element(tag, open_elements[-1], _aside(tag, token[3], in_article))
         open_elements[-1].parts.append(element)
         elements.append(element)
         if tag in VOID:
@@ -122,10 +135,53 @@ def parse(html: str) -> list[Element]:
                 open_blocks.append(len(open_elements))
             open_elements.append(element)
             open_tags[tag] += 1
+    if any(e.aside == MARKED for e in elements):
+        _spare(elements)
     _compare(elements)
     return elements
 
 
+def _spare(elements: list[Element]) -> None:
+    """Keep marked elements that hold the article or its main heading.
+
+    The main heading of an article, or of a page, is an unmarked h1 if there is
+    one.  A marked element can also hold other articles, such as comments, so
+    the article is sought there only if none is found elsewhere; it then has a
+    main heading or more text than the unmarked rest of the page.
+    """
+    def keep(element: Element | None, top: Element | None) -> None:
+        while element is not top:
+            if element.aside == MARKED:
+                element.aside = KEPT
+            element = element.parent
+
+    sizes = {}
+    for element in reversed(elements):
+        sizes[element] = sum(len(p.strip()) if isinstance(p, str) else sizes[p] if p.aside != ASIDE_TAG else 0 for p in element.parts)
+    #: The article or page around each element, its state there, and its state in the page.
+    around = {None: (elements[0], KEPT, KEPT)}
+    headings, articles, rest = {}, [], 0
+    for element in elements:
+        top, here, overall = around[element.parent]
+        overall = max(overall, element.aside)
+        top, here = (element, KEPT) if element.tag in ARTICLE else (top, max(here, element.aside))
+        around[element] = top, here, overall
+        if element.tag == "h1" and here != ASIDE_TAG and sizes[element] and (here == KEPT or top not in headings):
+            if headings.get(top, element) is not None:
+                headings[top] = element if here == MARKED else None
+        if element.tag in ARTICLE and sizes[element] and overall != ASIDE_TAG:
+            articles.append((overall, element))
+        if overall == KEPT:
+            rest += sum(len(p.strip()) for p in element.parts if isinstance(p, str))
+    for top, heading in headings.items():
+        if heading:
+            keep(heading, top)
+    if articles and all(overall == MARKED for overall, _ in articles):
+        for _, article in articles:
+            if article.tag == "main" or article in headings or sizes[article] > rest:
+                keep(article, None)
+
+
 def _says(part: Element | str) -> bool:
     return bool(part.digest) if isinstance(part, Element) else not part.isspace()
 

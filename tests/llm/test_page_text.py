@@ -19,6 +19,16 @@ def test_single_pages():
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_marks_spare_the_article_and_its_headings():
+    story = '<article><header class="entry-header"><h1>Cats</h1></header><h2 id="search-methods">How</h2><h2 id="search">Where</h2><p>Text</p></article>'
+    assert main_text(story) == "Cats\nHow\nWhere\nText"
+    for name in ("content-sidebar-wrap", "sidebar", "widget"):
+        assert main_text(f'<div class="{name}">{story}</div><p>Rest</p>') == "Cats\nHow\nWhere\nText"
+    assert main_text('<article><div class="header"><h1>Cats</h1></div><p>Text</p><div class="share"><h1>Share</h1></div></article>') == "Cats\nText"
+    assert main_text('<div><h1>Cats</h1><p>A longer text</p></div><div class="comments"><article>Nice!</article></div>') == "Cats\nA longer text"
+    assert main_text("<header><h1>Cats</h1></header><p>Text</p>") == "Cats\nText"
+
+
 def test_recurring_elements_go_per_host(spark):
     def page(i, host, body):
         return (i, f"https://{host}/p{i}?q=1", f"<html><body><div><span>Follow us on all channels</span></div>{body}</body></html>", "x")
