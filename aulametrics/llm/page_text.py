@@ -24,8 +24,6 @@ from aulametrics.llm.storage import saved, share_library
 
 #: An element is a template if at least this many pages and this share of a host's pages hold it.
 MIN_PAGES, MIN_SHARE = 5, 0.1
-#: Elements nested deeper than this count as their ancestor's content.
-DEPTH = 250
 
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -130,11 +128,10 @@ def parse(html: str) -> list[Element]:
             ended = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             at = ended.end() if ended else len(html)
             continue
-        if len(open_elements) < DEPTH:
-            if tag in BLOCKS:
-                open_blocks.append(len(open_elements))
-            open_elements.append(element)
-            open_tags[tag] += 1
+        if tag in BLOCKS:
+            open_blocks.append(len(open_elements))
+        open_elements.append(element)
+        open_tags[tag] += 1
     if any(e.aside == MARKED for e in elements):
         _spare(elements)
     _compare(elements)

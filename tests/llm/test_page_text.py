@@ -17,6 +17,8 @@ def test_single_pages():
     assert main_text("<div><p><b>one<br><p>two</div><script>x") == "one\ntwo"
     assert main_text("<article>  </article><p>outside</p>") == "outside"
     assert main_text("<div>" * 3000 + "deep") == "deep"
+    nested = "<div>" * 300 + "deep<nav>Menu</nav>" + "</div>" * 300
+    assert main_text(f"<div><article>{nested}<p>After</p></article></div>") == "deep\nAfter"
 
 
 def test_marks_spare_the_article_and_its_headings():
