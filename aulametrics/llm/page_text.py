@@ -1,8 +1,8 @@
 """Main text of web pages, without the templates of their sites.
 
 Pages are parsed in Spark tasks.  Every element, inside or outside a page's
-declared article, is hashed with the text it contains; elements that recur on a
-good part of a host's pages are the site's template and are deleted.  What marks itself as no
+declared article, is hashed with the text it contains; elements that recur on
+enough of a host's pages are the site's template and are deleted.  What marks itself as no
 part of the text, such as navigation, forms or adverts, goes as well, so that
 rare templates and small sites are cleaned too.
 """
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from aulametrics.llm.storage import saved, share_library
 
-#: An element is a template if at least this many pages and this share of a host's pages hold it.
-MIN_PAGES, MIN_SHARE = 5, 0.1
+#: An element is a template if at least this many pages hold it, and half the square root of the host's pages: 500 of a million.
+MIN_PAGES = 5
 
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -291,19 +291,21 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(contexts, pa.int64())], ["host", "page", "element", "context"])
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """Digests of the recurring elements of each host of ``pages`` (url, html): host, templates.
+def page_templates(pages: DataFrame) -> DataFrame:
+    """Digests of the elements of each page of ``pages`` (url, html) that recur on its host: site, page, templates.
 
-    Only different articles count, or pages where there is none: a text that a
-    host shows under many addresses stays whole.
+    ``page`` is a hash of the source.  Only different articles count, or pages
+    where there is none: a text that a host shows under many addresses stays whole.
     """
     share_library(pages.sparkSession)
     hashed = saved(_hosted(pages).where("host <> ''").select("host", F.xxhash64("html").alias("page"), "html")
                    .mapInArrow(_hashed, "host string, page long, element long, context long"), "elements")
     sizes = hashed.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    return (hashed.select("host", "element", "context").distinct().groupBy("host", "element").count()
-            .where(F.col("count") >= MIN_PAGES).join(sizes, "host").where(F.col("count") >= MIN_SHARE * F.col("pages"))
-            .groupBy("host").agg(F.sort_array(F.collect_list("element")).alias("templates")))
+    recurring = (hashed.select("host", "element", "context").distinct().groupBy("host", "element").count()
+                 .where(F.col("count") >= MIN_PAGES).join(sizes, "host").where(F.col("count") >= F.sqrt("pages") / 2)
+                 .select("host", "element"))
+    return (hashed.select("host", "page", "element").join(saved(recurring, "templates"), ["host", "element"])
+            .groupBy(F.col("host").alias("site"), "page").agg(F.collect_set("element").alias("templates")))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,7 +323,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Repeated rows and rows without an id are treated like any other, an empty
     table gives an empty result, and other columns are ignored.
     """
-    templates = saved(site_templates(pages), "templates").withColumnRenamed("host", "site")
+    templates = saved(page_templates(pages), "page-templates").withColumnRenamed("page", "source")
     hosted = _hosted(pages.select("page_id", "url", "html"))
-    return (hosted.join(templates, F.col("host") == F.col("site"), "left").select("page_id", "url", "html", "templates")
+    same = (F.col("host") == F.col("site")) & (F.xxhash64("html") == F.col("source"))
+    return (hosted.join(templates, same, "left").select("page_id", "url", "html", "templates")
             .mapInArrow(_extracted, "page_id long, url string, text string"))

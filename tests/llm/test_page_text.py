@@ -59,3 +59,9 @@ def test_blocks_that_recur_inside_articles_go(spark):
     found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {i: f"Weekly letter\nLetter {i} never ends.\nSalt\n{i} eggs" for i in range(8)} | {
         100 + i: "Weekly letter\nLetter 0 never ends.\nSalt\n0 eggs" for i in range(8)}
+
+
+def test_a_notice_on_few_pages_of_a_large_host_goes(spark):
+    rows = [(i, f"https://a.example.com/{i}", f"<p>Story {i}</p>" + "<div>Closed on Mondays</div>" * (i < 12)) for i in range(400)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(400)}
