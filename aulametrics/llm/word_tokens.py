@@ -47,10 +47,16 @@ def _tokenizer(name: str):
 
 
 def words_of(text: bytes | None) -> list[bytes]:
-    """Words between ASCII white space, with A-Z in lower case unless special tokens may be present."""
+    """Words between ASCII white space; those all in ASCII are in lower case unless special tokens may be present.
+
+    Other words keep their capitals: the tokenizer composes letters and marks
+    before it lower-cases them, and some compose in lower case only.
+    """
     if not text:
         return []
-    return text.split() if b"<|" in text else text.lower().split()
+    if b"<|" in text:
+        return text.split()
+    return text.lower().split() if text.isascii() else [w.lower() if w.isascii() else w for w in text.split()]
 
 
 def _shards_of(words: set[bytes], shards: int) -> dict[int, list[bytes]]:

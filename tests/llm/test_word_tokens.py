@@ -12,7 +12,8 @@ from aulametrics.llm.word_tokens import VOCABULARY, decode, encode
 #: Made-up texts with contractions, signs, special tokens, unusual white space and combining marks.
 TEXTS = [None, "", " \n\t", "Hello, WORLD! it's 2024...", "a<|endoftext|>B <|ENDOFTEXT|> C", "été ÉTÉ",
          "a b c​d\x1fe\x0bf", "ΣΑΣ İstanbul ß \U0001f600\U0001f600 你好", "word " * 5000,
-         "x" * 3000, "'s'S ,'s !'ll", "<|startoftext|>", "tab\tand\r\nline"] * 3
+         "x" * 3000, "'s'S ,'s !'ll", "<|startoftext|>", "tab\tand\r\nline",
+         "H\u0331amas T\u0308a J\u030ca W\u030aa Y\u030aa Plain"] * 3
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 12, 48 << 20])
