@@ -1,5 +1,9 @@
 """Known licence texts and notices, by SPDX identifier."""
 
+from importlib.resources import files
+
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
@@ -72,6 +76,18 @@ Software.
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
 ]
+for _file in sorted(files("aulametrics.llm").joinpath("full_licences").iterdir(), key=lambda f: f.name):
+    _name, _text = _file.name.removesuffix(".txt"), _file.read_text("utf-8")
+    LICENCES.append((_name, _text))
+    if _END_OF_TERMS in _text:  # many copies leave out the advice that follows
+        _terms = _text[:_text.index(_END_OF_TERMS)]
+        LICENCES += [(_name, _terms), (_name, _terms + _END_OF_TERMS)]
+
+#: Words, beside numbers, of the lines that name a licence above its text.
+TITLE_WORDS = frozenset("""a 0bsd affero apache bsd cc0 clause code commons creative documentation expat free general gnu http https
+isc january february march april may june july august september october november december legal lesser library license licence
+licenses mit modified mozilla mpl new org public revised simplified software spdx identifier the universal v1 v2 v3 version www
+zero""".split())
 
 #: Spellings that licence comparison treats as equal; the first is replaced by the second.
 SPELLINGS: list[tuple[str, str]] = [
