@@ -10,7 +10,7 @@ rare templates and small sites are cleaned too.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -90,11 +90,15 @@ def parse(html: str) -> list[Element]:
     Unclosed elements end with their parent or the next block.
     """
     root = Element("html", None)
-    elements, open_elements, open_blocks, open_tags = [root], [root], [0], Counter()
-    at = 0
+    elements, open_elements, open_blocks, open_tags = [root], [root], [0], defaultdict(int)
+    at = open_marked = 0
+    marked_holder = False
 
     def close(depth: int) -> None:
-        open_tags.subtract(e.tag for e in open_elements[depth:])
+        nonlocal open_marked
+        for element in open_elements[depth:]:
+            open_tags[element.tag] -= 1
+            open_marked -= element.aside == MARKED
         del open_elements[depth:]
         while open_blocks[-1] >= depth:
             open_blocks.pop()
@@ -132,9 +136,11 @@ def parse(html: str) -> list[Element]:
             open_blocks.append(len(open_elements))
         open_elements.append(element)
         open_tags[tag] += 1
-    if any(e.aside == MARKED for e in elements):
+        open_marked += element.aside == MARKED
+        marked_holder |= open_marked > 0 and (tag == "h1" or tag in ARTICLE)
+    if marked_holder:
         _spare(elements)
-    _compare(elements)
+    _digest(elements)
     return elements
 
 
@@ -183,18 +189,30 @@ def _says(part: Element | str) -> bool:
     return bool(part.digest) if isinstance(part, Element) else not part.isspace()
 
 
-def _compare(elements: list[Element]) -> None:
-    """Set what tells whether elements are template: digest, context and loose.
+def _digest(elements: list[Element]) -> None:
+    for element in reversed(elements):
+        if element.aside:
+            continue
+        said = []
+        for part in element.parts:
+            if isinstance(part, Element):
+                if part.digest:
+                    said.append(str(part.digest))
+            elif not part.isspace():
+                said.append(" ".join(part.split()))
+        if said:
+            text = "\0".join((element.tag, *said))
+            element.digest = xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
+
+
+def _find_loose(elements: list[Element]) -> None:
+    """Set which elements may be template, and in which context each stands.
 
     Loose are elements with lines of their own, as a word in bold may recur in any
     text.  Those that hold an article or its main heading are not, nor are single
     items and cells in an article, which recur in different lists and tables.
     """
     holders = set()
-    for element in reversed(elements):
-        if not element.aside and (said := [p for p in element.parts if _says(p)]):
-            text = "\0".join(str(p.digest) if isinstance(p, Element) else " ".join(p.split()) for p in said)
-            element.digest = xxhash.xxh3_64_intdigest(f"{element.tag}\0{text}".encode("utf-8", "replace")) - (1 << 63)
     in_article, lines, items = set(), {elements[0]}, set()
     elements[0].context = elements[0].digest
     for element in elements:
@@ -237,7 +255,9 @@ def _articles(elements: list[Element]) -> list[Element]:
 
 def loose_elements(html: str) -> set[tuple[int, int]]:
     """Digests of the elements that may be template, each with that of the article or page around it."""
-    return {(e.digest, e.context) for e in parse(html) if e.loose}
+    elements = parse(html)
+    _find_loose(elements)
+    return {(e.digest, e.context) for e in elements if e.loose}
 
 
 def _blocks(elements: list[Element], templates: frozenset[int]) -> list[str]:
@@ -273,6 +293,8 @@ def main_text(html: str | None, templates: list[int] | None = None) -> str:
     if not html:
         return ""
     elements = parse(html)
+    if templates:
+        _find_loose(elements)
     articles = _articles(elements)
     blocks = _blocks(articles or elements[:1], frozenset(templates or ()))
     return "\n".join(blocks or _blocks(articles, frozenset()))
