@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulametrics.llm import (exact_duplicates, licences, near_duplicates, page_text, quality, secrets, sharding,
-                             source_mix, vector_search, word_tokens)
+from aulametrics.llm import (exact_duplicates, licences, near_duplicates, page_text, piece_tokens, quality, secrets,
+                             sharding, source_mix, token_alignment, vector_search, whitening, word_tokens)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -75,15 +75,29 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(places.cast("binary"), 256).alias("base_sha256"), places.alias("spans"))
 
 
-def token_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Number of tokens of each document, with digests of its ids and of the text they decode to."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    decoded = word_tokens.decode(word_tokens.encode(_table(spark, root, "documents"), folder), folder)
+def _digests(decoded: DataFrame) -> DataFrame:
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def token_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number of tokens of each document, with digests of its ids and of the text they decode to."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return _digests(word_tokens.decode(word_tokens.encode(_table(spark, root, "documents"), folder), folder))
+
+
+def piece_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """As ``token_digests``, for a SentencePiece vocabulary and with the ids for begin and end."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return _digests(piece_tokens.decode(piece_tokens.encode(_table(spark, root, "documents"), folder), folder))
+
+
+def token_links(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut each document, and how usual their meetings are."""
+    return token_alignment.link_tokens(_table(spark, root, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept back for measuring; true for a quarter of all ids."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
@@ -96,3 +110,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return (quality.score(docs, model)
             .select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= quality.BORDER).cast("int").alias("predicted")))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Whitened components of each vector."""
+    return whitening.whiten(_table(spark, root, "embeddings"))
