@@ -3,8 +3,8 @@
 A tokenizer that never merges across white space encodes a text word by word, so
 each distinct word needs to be encoded only once:
 
-1. Texts are dealt into blocks of bounded size.  Each block lists its distinct
-   words, sorted, in shards by a hash of the word.
+1. Texts are packed into blocks of bounded size, one row each.  Each block lists its
+   distinct words, sorted, in shards by a hash of the word.
 2. A shard's lists from all blocks meet; every distinct word is encoded once, and
    each block gets back the ids in the order of its own list, without the words.
 3. Each block puts the ids of its words in the place of the words.
@@ -17,21 +17,23 @@ vocabulary and therefore held by every task.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulametrics.llm.storage import share_library
+from aulametrics.llm.storage import by_size, share_library
 
 #: Bytes of text in a block, which one task holds together with its distinct words.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -67,52 +69,89 @@ def _shards_of(words: set[bytes], shards: int) -> dict[int, list[bytes]]:
     return dealt
 
 
+def _packed(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_ids, texts, held = [], [], 0
+        block = TaskContext.get().partitionId() << 32
+
+        def row() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.array([doc_ids], pa.list_(pa.int64())), pa.array([list(map(len, texts))], pa.list_(pa.int32())),
+                 pa.array([pa.compress(b"".join(texts), "zstd", asbytes=True)], pa.binary())], ["block", "doc_ids", "sizes", "texts"])
+
+        for batch in by_size(batches, "text", size):
+            doc_ids += batch["doc_id"].to_pylist()
+            texts += [t.as_py() or b"" for t in batch["text"].cast(pa.binary())]
+            held += sum(map(len, texts[-batch.num_rows:]))
+            if held >= size:
+                yield row()
+                doc_ids, texts, held, block = [], [], 0, block + 1
+        if texts:
+            yield row()
+    return packed
+
+
+def _texts(sizes: list[int], packed: bytes) -> Iterator[bytes]:
+    """The texts of a block."""
+    joined, start = pa.decompress(packed, sum(sizes), "zstd", asbytes=True), 0
+    for size in sizes:
+        yield joined[start:start + size]
+        start += size
+
+
 def _word_lists(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = defaultdict(set)
         for batch in batches:
-            for block, text in zip(batch["block"].to_pylist(), batch["text"].cast(pa.binary())):
-                found[block].update(words_of(text.as_py()))
-        for block in list(found):
-            dealt = _shards_of(found.pop(block), shards)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(dealt, pa.int32()), pa.array([block] * len(dealt), pa.int32()),
-                 pa.array([compress(b"\n".join(words), 1) for words in dealt.values()], pa.binary())], ["shard", "of_block", "words"])
+            for block, sizes, texts in zip(*(batch[c] for c in ("block", "sizes", "texts"))):
+                dealt = _shards_of(set().union(*map(words_of, _texts(sizes.as_py(), texts.as_py()))), shards)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(dealt, pa.int32()), pa.array([block.as_py()] * len(dealt), pa.int64()),
+                     pa.array([compress(b"\n".join(words), 1) for words in dealt.values()], pa.binary())], ["shard", "of_block", "words"])
     return lists
 
 
+def _ids_of(words: list[bytes], name: str) -> Iterator[tuple[bytes, bytes]]:
+    """Each word with its ids as little-endian 32-bit integers."""
+    for i in range(0, len(words), 10_000):
+        some = words[i:i + 10_000]
+        found = _tokenizer(name).encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+        yield from ((w, array("I", e.ids).tobytes()) for w, e in zip(some, found))
+
+
 def _encoded_lists(name: str) -> Callable[[pa.Table], pa.Table]:
     def encoded(table: pa.Table) -> pa.Table:
-        lists = [decompress(words).split(b"\n") for words in table["words"].to_pylist()]
-        distinct = list(set().union(*lists))
-        ids = {}
-        for i in range(0, len(distinct), 10_000):
-            some = distinct[i:i + 10_000]
-            found = _tokenizer(name).encode_batch([w.decode() for w in some], add_special_tokens=False)
-            ids.update((w, e.ids) for w, e in zip(some, found))
-        counts, joined = [], []
-        for words in lists:
-            own = [ids[w] for w in words]
-            counts.append(compress(np.array([len(x) for x in own], "<u4").tobytes(), 1))
-            joined.append(compress(np.array([i for x in own for i in x], "<u4").tobytes(), 1))
-        return pa.table({"shard": table["shard"], "of_block": table["of_block"],
+        distinct = set()
+        for words in table["words"]:
+            distinct.update(decompress(words.as_py()).split(b"\n"))
+        ids = dict(_ids_of(list(distinct), name))
+        checks, counts, joined = [], [], []
+        for words in table["words"]:
+            listed = decompress(words.as_py())
+            own = [ids[w] for w in listed.split(b"\n")]
+            checks.append(crc32(listed))
+            counts.append(compress(array("I", map(len, own)).tobytes(), 1))
+            joined.append(compress(b"".join(own), 1))
+        return pa.table({"shard": table["shard"], "of_block": table["of_block"], "words_crc32": pa.array(checks, pa.int64()),
                          "counts": pa.array(counts, pa.binary()), "word_ids": pa.array(joined, pa.binary())})
     return encoded
 
 
-def _placed(shards: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def placed(texts: pa.Table, lists: pa.Table) -> pa.Table:
-        column = texts["text"].cast(pa.large_binary())
-        dealt = _shards_of({w for text in column for w in words_of(text.as_py())}, shards)
+def _placed(shards: int, name: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def placed(blocks: pa.Table, lists: pa.Table) -> pa.Table:
+        doc_ids, sizes, packed = (blocks[c][0].as_py() for c in ("doc_ids", "sizes", "texts"))
+        dealt = _shards_of(set().union(*map(words_of, _texts(sizes, packed))), shards)
         ids = {}
-        for shard, counts, joined in zip(lists["shard"].to_pylist(), lists["counts"].to_pylist(), lists["word_ids"].to_pylist()):
-            ends = np.cumsum(np.frombuffer(decompress(counts), "<u4"), dtype=np.int64) * 4
-            joined, start = decompress(joined), 0
-            for word, end in zip(dealt.pop(shard), ends.tolist()):
-                ids[word] = joined[start:end]
-                start = end
-        out = [b"".join(map(ids.__getitem__, words_of(text.as_py()))) for text in column]
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.chunked_array([pa.array(out[i:i + 1000], pa.binary()) for i in range(0, len(out), 1000)], pa.binary())})
+        for row in range(lists.num_rows):
+            shard, check, counts, joined = (lists[c][row].as_py() for c in ("shard", "words_crc32", "counts", "word_ids"))
+            if crc32(b"\n".join(dealt.get(shard, ()))) == check:
+                joined, start = decompress(joined), 0
+                for word, end in zip(dealt.pop(shard), accumulate(array("I", decompress(counts)))):
+                    ids[word] = joined[start:end]
+                    start = end
+        # A lost task that ran again may have packed its rows in another order; words without a list are encoded here.
+        ids.update(_ids_of([w for words in dealt.values() for w in words], name))
+        out = [b"".join(map(ids.__getitem__, words_of(text))) for text in _texts(sizes, packed)]
+        return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.array(out, pa.binary())})
     return placed
 
 
@@ -130,21 +169,21 @@ def encode(docs: DataFrame, tokenizer_dir: str, vocabulary: str = VOCABULARY) ->
     share_library(spark)
     spark.sparkContext.addFile(os.path.join(tokenizer_dir, vocabulary))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // BLOCK_BYTES + 1
-    block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int")
-    dealt = docs.select("doc_id", "text", block.alias("block")).repartition(blocks, "block")
-    shards = 2 * blocks
-    lists = (dealt.mapInArrow(_word_lists(shards), "shard int, of_block int, words binary")
-             .groupBy("shard").applyInArrow(_encoded_lists(vocabulary), "shard int, of_block int, counts binary, word_ids binary"))
-    return (dealt.groupBy("block").cogroup(lists.groupBy("of_block"))
-            .applyInArrow(_placed(shards), "doc_id long, ids binary"))
+    count = total // BLOCK_BYTES + 1
+    shards = 2 * count
+    blocks = (docs.select("doc_id", "text").mapInArrow(_packed(BLOCK_BYTES), "block long, doc_ids array<long>, sizes array<int>, texts binary")
+              .repartition(count, "block"))
+    lists = (blocks.mapInArrow(_word_lists(shards), "shard int, of_block long, words binary").groupBy("shard")
+             .applyInArrow(_encoded_lists(vocabulary), "shard int, of_block long, words_crc32 long, counts binary, word_ids binary"))
+    return (blocks.groupBy("block").cogroup(lists.groupBy("of_block"))
+            .applyInArrow(_placed(shards, vocabulary), "doc_id long, ids binary"))
 
 
 def _joined_pieces(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(name)
         pieces = np.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], object)
-        for batch in batches:
+        for batch in by_size(batches, "ids"):
             texts = [" ".join(pieces[np.frombuffer(ids, "<u4")].tolist()) for ids in batch["ids"].to_pylist()]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
     return joined

@@ -16,7 +16,7 @@ TEXTS = [None, "", " \n\t", "Hello, WORLD! it's 2024...", "a<|endoftext|>B <|END
          "H\u0331amas T\u0308a J\u030ca W\u030aa Y\u030aa Plain"] * 3
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 12, 48 << 20])
+@pytest.mark.parametrize("block_bytes", [1 << 12, 8 << 20])
 def test_equals_the_tokenizer_on_whole_texts(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(word_tokens, "BLOCK_BYTES", block_bytes)
     folder = os.environ["TOKENIZER_DIR"]
