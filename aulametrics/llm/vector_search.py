@@ -2,16 +2,17 @@
 
 Vectors are dealt into tiles: a block of candidates against a batch of queries,
 so every task holds a bounded part of both.  Inside a tile the candidates are
-listed per dimension in the order in which they help a query.  The lists are read
-from the top in growing steps, each newly met vector is scored in full, and the
-search ends once the sum of the values reached in all lists, the most that an
-unseen vector can score, falls below the k-th best score.  The best of all
-tiles are then ranked per query.
+listed per dimension in the order in which they help a query.  The vectors at the
+heads of the lists are scored first.  The sum of the values at some depth of all
+lists is the most that a vector further down can score, so each list is read only
+to the depth where that sum falls below the query's k-th best score, and each
+vector met on the way is scored in full.  The best of all tiles are then ranked
+per query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from aulametrics.llm.storage import saved
 K = 5
 SCALE = 256
 BLOCK_ROWS, BATCH_ROWS = 16_384, 8_192
+#: Vectors at either end of each list that are scored for all queries, and queries that are scored together.
+HEAD, AT_ONCE = 8, 128
 
 TOP = "query_id long, vec_id long, score long"
 
@@ -37,53 +40,71 @@ def _usable(embedding: Column) -> Column:
     return F.coalesce(F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))), F.lit(False))
 
 
-def threshold_search(values: np.ndarray, ids: np.ndarray, lists: np.ndarray, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-    """The ``k`` best (score, id) of a block for one query, ties to smaller ids.
+def best_scores(scores: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int]]:
+    """The ``k`` highest (score, id) of vectors in the order of their ids, ties to smaller ids."""
+    floor = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) > k else -np.inf
+    high = np.flatnonzero((scores >= floor) & (scores > -np.inf))
+    first = high[np.argsort(-scores[high], kind="stable")[:k]]
+    return list(zip(scores[first].astype(np.int64).tolist(), ids[first].tolist()))
 
-    ``lists`` holds for each dimension the rows by rising value; a dimension that
-    the query weighs negatively is read from that end.
+
+def threshold_search(values: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[list[tuple[int, int]]]:
+    """The ``k`` best (score, id) of a block for each query, whose own id does not count; ties go to smaller ids.
+
+    The rows of ``values`` are in the order of their ``ids``, which differ.
     """
     rows = len(ids)
-    used = np.flatnonzero(query)
-    seen = ids == own
-    best: list[tuple[int, int]] = []
-    read, step = 0, 16
-    order = np.where(query[used, None] > 0, lists[used, ::-1], lists[used]) if len(used) else lists[:0]
-    while True:
-        upto = min(rows, read + step)
-        fresh = np.zeros(rows, bool)
-        fresh[order[:, read:upto].ravel() if len(used) else slice(None)] = True
-        new = np.flatnonzero(fresh & ~seen)
-        if len(new):
-            seen[new] = True
-            scores = (values[new] @ query).astype(np.int64)
-            if len(new) > k:
-                floor = np.partition(scores, len(new) - k)[len(new) - k]
-                new, scores = new[scores >= floor], scores[scores >= floor]
-            first = np.lexsort((ids[new], -scores))[:k]
-            best = sorted([*best, *zip((-scores[first]).tolist(), ids[new][first].tolist())])[:k]
-        if upto == rows or not len(used):
-            break
-        most = float(values[order[:, upto - 1], used] @ query[used])
-        if len(best) == k and most < -best[-1][0]:
-            break
-        read, step = upto, step * 2
-    return [(-s, i) for s, i in best]
+    lists = np.argsort(values, axis=0, kind="stable")  # by rising value; a query with a negative weight reads from the top
+    depths = np.unique(np.minimum(rows, HEAD << np.arange(rows.bit_length())))
+    low, high = (np.take_along_axis(values, lists[at], axis=0) for at in (depths - 1, rows - depths))
+    heads = np.unique(np.concatenate([lists[:HEAD], lists[-HEAD:]]))
+    where = np.searchsorted(ids, own)
+    for start in range(0, len(queries), AT_ONCE):
+        some, at = queries[start:start + AT_ONCE], where[start:start + AT_ONCE]
+        itself = [p if p < rows and ids[p] == o else rows for p, o in zip(at, own[start:start + AT_ONCE])]
+
+        def scored(met: np.ndarray | slice, of: np.ndarray) -> np.ndarray:
+            scores = np.full((len(of), rows + 1), -np.inf)
+            scores[:, :-1][:, met] = some[of] @ values[met].T
+            scores[np.arange(len(of)), [itself[i] for i in of]] = -np.inf
+            return scores[:, :-1]
+
+        everyone = np.arange(len(some))
+        first = scored(heads, everyone)
+        least = np.partition(first, rows - k, axis=1)[:, rows - k] if rows > k else np.full(len(some), -np.inf)
+        most = np.maximum(some, 0) @ high.T + np.minimum(some, 0) @ low.T
+        enough = most < least[:, None]
+        needed = np.where(enough.any(axis=1), depths[enough.argmax(axis=1)], rows)
+        found = {}
+        for depth in np.unique(needed).tolist():
+            of = np.flatnonzero(needed == depth)
+            # Deep lists meet nearly all vectors.
+            met = slice(None) if depth * max(1, values.shape[1]) >= rows else np.unique(np.concatenate([lists[:depth], lists[rows - depth:]]))
+            found.update(zip(of.tolist(), (best_scores(s, ids, k) for s in scored(met, of))))
+        yield from (found[i] for i in range(len(some)))
+
+
+def _vectors(table: pa.Table, name: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers and vectors of a column, for each length."""
+    column = table[name].combine_chunks()
+    sizes, flat = column.value_lengths().to_numpy(), column.flatten().to_numpy().astype(np.float64)
+    starts = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes).tolist():
+        rows = np.flatnonzero(sizes == size)
+        yield rows, flat[starts[rows][:, None] + np.arange(size)]
 
 
 def _tile(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def tile(block: pa.Table, batch: pa.Table) -> pa.Table:
         out = []
         if block.num_rows and batch.num_rows:
-            ids = np.array(block["vec_id"].to_pylist(), np.int64)
-            vectors = block["vector"].to_pylist()
-            queries = list(zip(batch["query_id"].to_pylist(), batch["query"].to_pylist()))
-            for width in {len(v) for v in vectors}:
-                rows = np.array([i for i, v in enumerate(vectors) if len(v) == width])
-                values = np.array([vectors[i] for i in rows], np.float64).reshape(len(rows), width)
-                lists = np.argsort(values, axis=0, kind="stable").T
-                out += [(own, i, s) for own, query in queries if len(query) == width
-                        for s, i in threshold_search(values, ids[rows], lists, np.array(query, np.float64), own, k)]
+            block = block.sort_by("vec_id")
+            asked = {v.shape[1]: (batch["query_id"].to_numpy()[rows], v) for rows, v in _vectors(batch, "query")}
+            for rows, values in _vectors(block, "vector"):
+                if values.shape[1] in asked:
+                    own, queries = asked[values.shape[1]]
+                    best = threshold_search(values, block["vec_id"].to_numpy()[rows], queries, own, k)
+                    out += [(q, i, s) for q, found in zip(own.tolist(), best) for s, i in found]
         columns = list(zip(*out)) or [[], [], []]
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
     return tile
