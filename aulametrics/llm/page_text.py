@@ -34,6 +34,8 @@ BLOCKS = frozenset("address article aside blockquote body center dd details dial
                    "tfoot th thead tr ul".split())
 ARTICLE = frozenset(("article", "main"))
 ITEMS = frozenset("li dt dd tr td th tbody thead tfoot caption".split())
+#: What may be template inside an article; paragraphs, headings and words in its own flow always stay.
+BOXES = frozenset("div section ul ol table figure".split())
 INLINE_LIMIT = frozenset("p h1 h2 h3 h4 h5 h6".split())
 #: Whole names in class, id or role that mark an element as no part of the article.
 MARKS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies "
@@ -209,8 +211,8 @@ def _find_loose(elements: list[Element]) -> None:
     """Set which elements may be template, and in which context each stands.
 
     Loose are elements with lines of their own, as a word in bold may recur in any
-    text.  Those that hold an article or its main heading are not, nor are single
-    items and cells in an article, which recur in different lists and tables.
+    text.  Those that hold an article or its main heading are not.  In an article only
+    boxes are loose, as its sentences, items and cells may recur in others.
     """
     holders = set()
     in_article, lines, items = set(), {elements[0]}, set()
@@ -238,7 +240,7 @@ def _find_loose(elements: list[Element]) -> None:
             holders.add(element.parent)
             holders.add(element)
         element.loose = (element.digest != 0 and element in lines and element not in holders and element.tag not in ("html", "body")
-                         and not (element in items and element in in_article))
+                         and (element not in in_article or element.tag in BOXES and element not in items))
 
 
 def _articles(elements: list[Element]) -> list[Element]:

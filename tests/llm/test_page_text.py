@@ -65,3 +65,14 @@ def test_a_notice_on_few_pages_of_a_large_host_goes(spark):
     rows = [(i, f"https://a.example.com/{i}", f"<p>Story {i}</p>" + "<div>Closed on Mondays</div>" * (i < 12)) for i in range(400)]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(400)}
+
+
+def test_sentences_that_recur_in_articles_stay(spark):
+    def page(i):
+        last = "<p>And so it went on.</p>" if i % 10 == 0 else f"<p>End of {i}.</p>"
+        return f"<article><h1>Day {i}</h1><p>Number {i} was <b>cold</b>.</p><h2>Later</h2>{last}</article>"
+
+    rows = [(i, f"https://a.example.com/{i}", page(i)) for i in range(100)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        i: f"Day {i}\nNumber {i} was cold.\nLater\n" + (f"End of {i}." if i % 10 else "And so it went on.") for i in range(100)}
