@@ -71,11 +71,6 @@ def exact_rate(hits: Column | str, n: Column | str) -> Column:
     return F.when(n > 0, (tenths.cast("decimal(38,0)") / F.lit(10)).cast("decimal(4,1)"))
 
 
-def sum_hundredths(c: Column | str) -> Column:
-    """Aggregate: sum of a grade column in hundredths."""
-    return F.sum(hundredths(c))
-
-
 def count_if(cond: Column) -> Column:
     """Aggregate: number of rows where ``cond`` holds."""
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")

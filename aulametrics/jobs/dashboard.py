@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aulametrics.jobs.common import (CURRENT_ENROLLMENTS_CTE, FACTS_CTE, RISKY_SQL, fold_sql,
-                                     mean_sql, rate_sql, star, warehouse_tables)
+                                     mean_sql, ops_of, rate_sql, star, warehouse_tables)
 from aulametrics.operators import analytics as A
+from aulametrics.operators.cube import performance_cube as build_cube
 from aulametrics.plans import dashboard as doc
+from aulametrics.plans.warehouse import star_view
+from aulametrics.session import new_run_dir
+from aulametrics.sources.tables import write_table
 
 
 def _sliced(spark, root, year, region, school) -> DataFrame:
@@ -105,6 +110,16 @@ def at_risk_roster(spark: SparkSession, root: str) -> DataFrame:
     return A.at_risk_roster(star(spark, root), warehouse_tables(spark, root)["dim_student"])
 
 
+def performance_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cube of headline figures for all combinations of levels, and read it back."""
+    facts = star_view(warehouse_tables(spark, root))
+    regions = ops_of(spark, root)["schools"].select("school_id", "region_id")
+    semester = F.when(F.month("enrolled_on") <= 6, 1).otherwise(2)
+    path = write_table(build_cube(facts.join(regions, "school_id").withColumn("semester", semester)),
+                       new_run_dir(spark, "performance-cube"))
+    return spark.read.parquet(path)
+
+
 # Reference SQL of the jobs above, with no filters and default k (see ``common``).
 _F = "WITH " + FACTS_CTE
 
@@ -244,3 +259,14 @@ SELECT teacher_id, count(DISTINCT subject_id) AS subjects, count(*) AS facts,
        {mean_sql('final_grade')} AS mean_final, {rate_sql('sum(passed)')} AS pass_rate,
        count(DISTINCT CASE WHEN {RISKY_SQL} THEN student_id END) AS at_risk
 FROM j GROUP BY teacher_id"""
+
+
+PERFORMANCE_CUBE_SQL = _F + f""",
+leveled AS (SELECT f.*, CASE WHEN month(enrolled_on) <= 6 THEN 1 ELSE 2 END AS semester, s.region_id
+            FROM facts f JOIN schools s USING (school_id))
+SELECT enrolled_year, semester, region_id, school_id, subject_id, age_band, count(*) AS facts,
+       count(DISTINCT student_id) AS students, {mean_sql('final_grade')} AS mean_final, {rate_sql('sum(passed)')} AS pass_rate,
+       count(DISTINCT student_id) FILTER (WHERE {RISKY_SQL}) AS at_risk
+FROM leveled
+GROUP BY ROLLUP (enrolled_year, semester), ROLLUP (region_id, school_id), CUBE (subject_id), CUBE (age_band)
+HAVING count(*) > 0"""

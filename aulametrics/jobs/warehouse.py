@@ -12,11 +12,13 @@ from aulametrics.jobs.common import (CURRENT_ENROLLMENTS_CTE, EXTRACT_CTE, FACTS
                                      extract_cte, facts_cte, ops_of, warehouse_path,
                                      warehouse_tables)
 from aulametrics.operators import enrollments as enr
+from aulametrics.operators.changes import cascade_delete
 from aulametrics.operators.extract import enrollment_extract as _extract
 from aulametrics.operators.extract import school_locations as _locations
+from aulametrics.operators.reconcile import reconcile
 from aulametrics.plans import warehouse as plans
 from aulametrics.plans.store import Warehouse, read_star
-from aulametrics.schemas import LOAD_PROCESS, STAR_TABLES
+from aulametrics.schemas import ENROLLMENT_KEY, GRADES, LOAD_PROCESS, STAR_TABLES
 from aulametrics.session import new_run_dir
 
 DEFAULT_WATERMARK = enr.DEFAULT_WATERMARK
@@ -113,6 +115,15 @@ def incremental_refresh(spark: SparkSession, root: str,
     return plans.star_facts(read_star(spark, path))
 
 
+def reconcile_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Compare an incrementally refreshed star with its source after the requested deletions."""
+    ops = ops_of(spark, root)
+    left = ops.replace(**cascade_delete(ops, ops["record_changes"]).tables)
+    source = plans.full_refresh(spark, left, Warehouse(spark, new_run_dir(spark, "reconcile")))
+    return reconcile(incremental_refresh(spark, root), plans.star_facts(read_star(spark, source)), ENROLLMENT_KEY,
+                     ["completed_on", *GRADES, "passed"])
+
+
 def unresolved_facts(spark: SparkSession, root: str) -> DataFrame:
     """Extract rows the fact load skipped, with the missing dimensions."""
     return spark.read.parquet(warehouse_path(spark, root) + "/unresolved_facts")

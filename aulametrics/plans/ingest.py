@@ -14,20 +14,16 @@ from pyspark.sql import functions as F
 
 from aulametrics.functions.text import fold
 from aulametrics.operators.enrollments import current_enrollments
-from aulametrics.operators.quality import (UNIQUE_CHECKED, row_id, value_violations)
+from aulametrics.operators.quality import UNIQUE_CHECKED, value_rules
 from aulametrics.schemas import FOREIGN_KEYS, OPERATIONAL_TABLES, PRIMARY_KEYS, UNIQUE_VALUES
 from aulametrics.sources.tables import Ops
 
 
 def _reasons(rows: DataFrame, table: str, raw: DataFrame, ops: Ops) -> DataFrame:
     """Add ``reasons``: the broken rules of each row (empty when clean)."""
-    out = rows.withColumn("_row_id", row_id(table))
-    flags = []
-    v = (value_violations(rows, table)
-         .groupBy(F.col("row_id").alias("_row_id"))
-         .agg(F.collect_set(F.concat_ws(":", "column_name", "rule")).alias("_values")))
-    out = out.join(v, "_row_id", "left")
-    flags.append(F.coalesce("_values", F.array().cast("array<string>")))
+    out = rows
+    flags = [F.array_compact(F.array(*[F.when(broken, F.lit(f"{column}:{rule}"))
+                                       for column, rule, broken in value_rules(table)]))]
     if table in UNIQUE_CHECKED:
         checks = [(PRIMARY_KEYS[table], False)] + [([c], True)
                                                     for c in UNIQUE_VALUES.get(table, [])]
@@ -56,6 +52,12 @@ def _reasons(rows: DataFrame, table: str, raw: DataFrame, ops: Ops) -> DataFrame
     return out.select(*keep, reasons.alias("reasons"))
 
 
+def read_ingested(spark: SparkSession, out_dir: str) -> tuple[Ops, dict[str, DataFrame]]:
+    """The clean tables, and the quarantined rows with their ``reasons``, that an ingestion wrote."""
+    clean = {t: spark.read.parquet(f"{out_dir}/clean/{t}") for t in OPERATIONAL_TABLES}
+    return Ops(clean), {t: spark.read.parquet(f"{out_dir}/quarantine/{t}") for t in OPERATIONAL_TABLES}
+
+
 def ingest_operational(spark: SparkSession, ops: Ops, out_dir: str) -> DataFrame:
     """Write ``<out_dir>/clean/<table>`` and ``<out_dir>/quarantine/<table>``; return counts."""
     counts = []

@@ -19,15 +19,17 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aulametrics.functions.grades import (exact_mean, exact_rate, final_grade, hundredths,
+from aulametrics.functions.grades import (exact_mean, exact_rate, fill_grades, final_grade, hundredths,
                                           passed)
 from aulametrics.operators.keys import assign_keys
-from aulametrics.schemas import ENROLLMENT_KEY, PARTIALS
+from aulametrics.schemas import ENROLLMENT_KEY, LOAD_PROCESS, PARTIALS
 from aulametrics.sources.tables import Ops
 
 RUN_DAYS = [1, 8, 15, 22, 29]
 FIRST_RUN = dt.date(2018, 1, 1)
 LAST_RUN = dt.date(2027, 1, 1)
+#: What a fact holds besides its key.
+HELD = ["completed_on", *PARTIALS, "final_grade", "passed"]
 
 
 def run_dates(spark: SparkSession, start: dt.date = FIRST_RUN, end: dt.date = LAST_RUN
@@ -81,25 +83,49 @@ def _resolvable_keys(ops: Ops) -> DataFrame:
     return stu
 
 
-def weekly_replay(spark: SparkSession, ops: Ops, start: dt.date = FIRST_RUN,
-                  end: dt.date = LAST_RUN) -> DataFrame:
-    """Facts, students, mean final and pass rate after each scheduled run."""
-    states = version_states(ops["enrollments"], start, end)
-    states = (states.join(_resolvable_keys(ops), "student_id", "left_semi")
+def fact_history(ops: Ops, start: dt.date = FIRST_RUN, end: dt.date = LAST_RUN) -> DataFrame:
+    """Every fact with the runs between which the star held it: ``from_run`` to before ``to_run``.
+
+    One row per enrolment and longest span of runs with equal values; ``to_run`` is
+    NULL if the span reaches the last run.  Versions that no run shows leave no row.
+    """
+    states = (version_states(ops["enrollments"], start, end)
+              .join(_resolvable_keys(ops), "student_id", "left_semi")
               .join(ops["subjects"].select("subject_id"), "subject_id", "left_semi"))
-    grade = F.coalesce(final_grade(), F.lit(0).cast("decimal(4,2)"))
-    states = states.withColumn("_h", hundredths(grade)).withColumn("_p", passed(grade))
-    key_w = Window.partitionBy(*ENROLLMENT_KEY)
-    first = F.min("start_run").over(key_w)
-    starts = states.select(F.col("start_run").alias("run_date"),
-                           F.when(F.col("start_run") == first, 1).otherwise(0).alias("d_facts"),
+    facts = fill_grades(states.withColumn("final_grade", final_grade())).withColumn("passed", passed())
+    by_run = Window.partitionBy(*ENROLLMENT_KEY).orderBy("start_run")
+    values = F.struct(*HELD)
+    spans = facts.withColumn("_same", values.eqNullSafe(F.lag(values).over(by_run))).where("not _same")
+    return spans.select(*ENROLLMENT_KEY, F.col("start_run").alias("from_run"), F.lead("start_run").over(by_run).alias("to_run"), *HELD)
+
+
+def star_at(history: DataFrame, run: dt.date) -> DataFrame:
+    """The facts that the star held after the run of the given date."""
+    then = F.lit(run)
+    return history.where((F.col("from_run") <= then) & (F.col("to_run").isNull() | (F.col("to_run") > then))).drop("from_run", "to_run")
+
+
+def load_states(spark: SparkSession, start: dt.date = FIRST_RUN, end: dt.date = LAST_RUN) -> DataFrame:
+    """The load state after each run."""
+    return run_dates(spark, start, end).select("run_date", F.lit(LOAD_PROCESS).alias("process_name"),
+                                               F.col("run_date").cast("timestamp_ntz").alias("last_processed"))
+
+
+def weekly_replay(spark: SparkSession, history: DataFrame, start: dt.date = FIRST_RUN,
+                  end: dt.date = LAST_RUN) -> DataFrame:
+    """Facts, students, mean final and pass rate after each scheduled run, from the ``fact_history`` of those runs."""
+    states = history.select(*ENROLLMENT_KEY, "from_run", "to_run", hundredths("final_grade").alias("_h"),
+                            F.col("passed").alias("_p"))
+    first = F.min("from_run").over(Window.partitionBy(*ENROLLMENT_KEY))
+    starts = states.select(F.col("from_run").alias("run_date"),
+                           F.when(F.col("from_run") == first, 1).otherwise(0).alias("d_facts"),
                            F.col("_h").alias("d_h"), F.col("_p").alias("d_p"))
-    ends = states.filter(F.col("end_run").isNotNull()).select(
-        F.col("end_run").alias("run_date"), F.lit(0).alias("d_facts"),
+    ends = states.filter(F.col("to_run").isNotNull()).select(
+        F.col("to_run").alias("run_date"), F.lit(0).alias("d_facts"),
         (-F.col("_h")).alias("d_h"), (-F.col("_p")).alias("d_p"))
     deltas = starts.unionByName(ends).groupBy("run_date").agg(
         F.sum("d_facts").alias("d_facts"), F.sum("d_h").alias("d_h"), F.sum("d_p").alias("d_p"))
-    newcomers = (states.groupBy("student_id").agg(F.min("start_run").alias("run_date"))
+    newcomers = (states.groupBy("student_id").agg(F.min("from_run").alias("run_date"))
                  .groupBy("run_date").agg(F.count(F.lit(1)).alias("d_students")))
     runs = run_dates(spark, start, end)
     # one row per run date: the calendar is bounded, so a single ordered window is fine

@@ -36,7 +36,7 @@ def test_one_pass_replay_equals_sequential_runs(spark):
     runs = [dt.date(2019, 3, 1), dt.date(2022, 9, 15), dt.date(2026, 12, 29)]
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     seq = {r.run_date: r for r in replay.replay_refreshes(spark, ops, wh, runs).collect()}
-    one = {r.run_date: r for r in replay.weekly_replay(spark, ops).collect()}
+    one = {r.run_date: r for r in replay.weekly_replay(spark, replay.fact_history(ops)).collect()}
     for run in runs:
         assert tuple(seq[run]) == tuple(one[run])
     assert wh.read()["load_state"].first().last_processed == dt.datetime(2026, 12, 29)
