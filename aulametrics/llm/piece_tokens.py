@@ -31,8 +31,8 @@ from aulametrics.llm.storage import by_size, share_library
 VOCABULARY = "piece_bpe_32k.model"
 #: How the vocabulary writes a blank.
 BLANK = "▁"
-#: Distinct units that a task remembers; beyond that it starts anew.
-REMEMBERED = 500_000
+#: Distinct units after which a task forgets those that it has not met since the last time.
+REMEMBERED = 100_000
 #: Longer units are merged in parts and not remembered.
 LONG_UNIT = 1_000
 
@@ -47,8 +47,23 @@ def _one_mark_per_byte(error: UnicodeError) -> tuple[str, int]:
 codecs.register_error("one-mark-per-byte", _one_mark_per_byte)
 
 
-class PieceVocabulary(dict):
-    """A vocabulary, and the ids of the units met so far: unit -> little-endian 32-bit ids."""
+class UnitIds(dict):
+    """Ids of the units met so far: unit -> little-endian 32-bit ids."""
+
+    def __init__(self):
+        super().__init__()
+        #: Units met before the last ones were laid aside.
+        self.earlier: dict[str, bytes] = {}
+
+    def forget(self) -> None:
+        """Drop units not met for long, if there are too many."""
+        if len(self) > REMEMBERED:
+            self.earlier = dict(self)
+            self.clear()
+
+
+class PieceVocabulary(UnitIds):
+    """A vocabulary of the merge type, and the ids of the units met so far."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -137,6 +152,9 @@ class PieceVocabulary(dict):
         return found
 
     def __missing__(self, unit: str) -> bytes:
+        if unit in self.earlier:
+            self[unit] = self.earlier[unit]
+            return self[unit]
         text = unit.replace(" ", BLANK)
         if len(unit) > LONG_UNIT:
             return b"".join(array("I", self._ids(self.merge_long(span))).tobytes() for span in self._spans(text))
@@ -145,15 +163,14 @@ class PieceVocabulary(dict):
         return self[unit]
 
     def check(self) -> None:
-        """Compare units met since the last check with the library, and forget all units if there are too many."""
+        """Compare units met since the last check with the library."""
         # The library puts a blank before a text, but none before an empty one.
         units = [u for u in self.unchecked if u[0] == " " != u]
         for unit, ids in zip(units, self.library.encode([u[1:] for u in units], num_threads=1)):
             if array("I", ids).tobytes() != self[unit]:
                 raise ValueError(f"the sentencepiece library encodes {unit[1:]!r} otherwise; is this a merge-type vocabulary?")
         self.unchecked.clear()
-        if len(self) > REMEMBERED:
-            self.clear()
+        self.forget()
 
     def encode_part(self, text: str) -> bytes:
         """Ids of a text that starts where no piece can reach across, as little-endian 32-bit integers."""

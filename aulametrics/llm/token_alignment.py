@@ -44,8 +44,8 @@ ALIGNED = "doc_id long, n_a long, n_b long, links binary, groups_sha256 string"
 FRAGMENTS = "doc long, doc_id long, part long, fragment binary"
 
 
-class ByteVocabulary(dict):
-    """A byte-level vocabulary, and the ids of the units met so far: unit -> little-endian 32-bit ids."""
+class ByteVocabulary(piece_tokens.UnitIds):
+    """A byte-level vocabulary, and the ids of the units met so far."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -69,9 +69,10 @@ class ByteVocabulary(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         taken = [_UNIT.findall(text) for text in texts]
-        if len(self) > piece_tokens.REMEMBERED:
-            self.clear()
-        fresh = list(set().union(*taken).difference(self))
+        self.forget()
+        fresh = set().union(*taken).difference(self)
+        self.update((unit, self.earlier[unit]) for unit in fresh & self.earlier.keys())
+        fresh = list(fresh - self.earlier.keys())
         for i in range(0, len(fresh), 10_000):
             found = self.library.encode_batch_fast(fresh[i:i + 10_000], add_special_tokens=False)
             self.update((unit, np.array(e.ids, "<u4").tobytes()) for unit, e in zip(fresh[i:], found))
