@@ -15,6 +15,7 @@ import json
 import os
 import pickle
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
@@ -56,6 +57,8 @@ class ByteVocabulary(piece_tokens.UnitIds):
         self.library.no_truncation()
         self.library.no_padding()
         self.library.encode_special_tokens = True
+        if self.library.normalizer is not None:
+            raise ValueError("the vocabulary must leave texts as they are")
         # Bytes that print stand for themselves in the vocabulary, the others for characters from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
@@ -75,7 +78,7 @@ class ByteVocabulary(piece_tokens.UnitIds):
         fresh = list(fresh - self.earlier.keys())
         for i in range(0, len(fresh), 10_000):
             found = self.library.encode_batch_fast(fresh[i:i + 10_000], add_special_tokens=False)
-            self.update((unit, np.array(e.ids, "<u4").tobytes()) for unit, e in zip(fresh[i:], found))
+            self.update((unit, array("I", e.ids).tobytes()) for unit, e in zip(fresh[i:], found))
         return [b"".join(map(self.__getitem__, units)) for units in taken]
 
 
@@ -144,7 +147,12 @@ class Fragment:
 
 def align(tokens: Tokens, pair: Pair, closed: bool = False) -> Fragment:
     """The fragment of ``tokens``; if ``closed``, a group starts with the first of them."""
-    _, a_last, b_last = np.intersect1d(tokens.a_ends, tokens.b_ends, assume_unique=True, return_indices=True)
+    if not len(tokens.a) or not len(tokens.b):
+        return Fragment(nothing(), tokens) if closed else Fragment(tokens)
+    start = min(tokens.a_ends[0], tokens.b_ends[0])
+    ends = np.zeros((2, max(tokens.a_ends[-1], tokens.b_ends[-1]) - start + 1), bool)
+    ends[0, tokens.a_ends - start] = ends[1, tokens.b_ends - start] = True
+    a_last, b_last = np.flatnonzero(ends[1, tokens.a_ends - start]), np.flatnonzero(ends[0, tokens.b_ends - start])
     if not len(a_last):
         return Fragment(nothing(), tokens) if closed else Fragment(tokens)
     a_from, b_from = (0, 0) if closed else (a_last[0] + 1, b_last[0] + 1)
@@ -176,9 +184,9 @@ def read(texts: list[tuple[str, str, int, int]], pair: Pair) -> list[Fragment]:
     found = []
     for (a_text, b_text, a_start, b_start), a in zip(texts, pair.a.encode([t[0] for t in texts])):
         a, b = (np.frombuffer(ids, "<u4").astype(np.int64) for ids in (a, pair.b.encode_part(b_text)))
-        exact = all(b"".join(map(v.meanings.__getitem__, ids.tolist())) == text.encode()
-                    for v, ids, text in ((pair.a, a, a_text), (pair.b, b, b_text)))
         tokens = Tokens(a, np.cumsum(pair.a_sizes[a]) + a_start, b, np.cumsum(pair.b_sizes[b]) + b_start)
+        # Neither vocabulary changes characters, but one writes a blank as a longer one that texts may hold as well.
+        exact = piece_tokens.BLANK not in b_text
         found.append(align(tokens, pair, a_start == b_start == 0) if exact else Fragment(nothing(), exact=False))
     pair.b.check()
     return found
@@ -276,6 +284,8 @@ def align_texts(docs: DataFrame, tokenizer_dir: str, size: int = RANGE) -> DataF
     while last:
         fragments = fragments.groupBy("doc", F.expr(f"part div {JOINED}")).applyInArrow(_joined(names), FRAGMENTS)
         last //= JOINED
+        if not last:
+            fragments = saved(fragments, "whole-fragments")  # so that no task keeps two Python workers with vocabularies
     return docs.where(~is_long).mapInArrow(_whole(names), ALIGNED).unionByName(fragments.mapInArrow(_ended, ALIGNED))
 
 
