@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,13 +12,14 @@ from aulametrics.functions.calendar import ts_lit
 from aulametrics.jobs.common import (CURRENT_ENROLLMENTS_CTE, EXTRACT_CTE, FACTS_CTE, current_cte,
                                      extract_cte, facts_cte, ops_of, warehouse_path,
                                      warehouse_tables)
+from aulametrics.operators import dimensions
 from aulametrics.operators import enrollments as enr
 from aulametrics.operators.changes import cascade_delete
 from aulametrics.operators.extract import enrollment_extract as _extract
 from aulametrics.operators.extract import school_locations as _locations
 from aulametrics.operators.reconcile import reconcile
 from aulametrics.plans import warehouse as plans
-from aulametrics.plans.store import Warehouse, read_star
+from aulametrics.plans.store import Warehouse, read_star, write_star_table
 from aulametrics.schemas import ENROLLMENT_KEY, GRADES, LOAD_PROCESS, STAR_TABLES
 from aulametrics.session import new_run_dir
 
@@ -61,20 +63,30 @@ def enrollment_extract(spark: SparkSession, root: str) -> DataFrame:
                     ops["persons"], ops["schools"])
 
 
+def _load_dimension(spark: SparkSession, table: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write one dimension of a new warehouse, and no other table."""
+    return write_star_table(build(read_star(spark, None)[table]), new_run_dir(spark, "dimension"), table)
+
+
 def load_dim_student(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse_tables(spark, root)["dim_student"]
+    """Every student, enrolled or not, with number, age and age band."""
+    return _load_dimension(spark, "dim_student", lambda old: dimensions.load_dim_student(old, ops_of(spark, root)["students"]))
 
 
 def load_dim_location(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse_tables(spark, root)["dim_location"]
+    """Every school with its region's name."""
+    ops = ops_of(spark, root)
+    return _load_dimension(spark, "dim_location", lambda old: dimensions.load_dim_location(old, ops["schools"], ops["regions"]))
 
 
 def load_dim_subject(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse_tables(spark, root)["dim_subject"]
+    """Every subject of the catalogue."""
+    return _load_dimension(spark, "dim_subject", lambda old: dimensions.load_dim_subject(old, ops_of(spark, root)["subjects"]))
 
 
 def load_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse_tables(spark, root)["dim_date"]
+    """Every date on which an enrolment began or ended, with its calendar attributes."""
+    return _load_dimension(spark, "dim_date", lambda old: dimensions.load_dim_date(old, current_enrollments(spark, root)))
 
 
 def load_fact(spark: SparkSession, root: str) -> DataFrame:
