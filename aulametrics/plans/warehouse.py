@@ -23,7 +23,7 @@ from aulametrics.operators.extract import (enrollment_extract, fact_rows, resolv
                                            unresolved_rows)
 from aulametrics.operators.keys import assign_keys, max_key
 from aulametrics.operators.merge import upsert
-from aulametrics.plans.store import Warehouse, advance_watermark, write_star_table
+from aulametrics.plans.store import Warehouse, advance_watermark, read_star, write_facts, write_star_table
 from aulametrics.schemas import FACT_KEY, PARTIALS, STAR_VIEW_COLUMNS
 from aulametrics.session import work_dir
 from aulametrics.sources.tables import Ops, initial_load_state
@@ -35,24 +35,19 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def merge_facts(previous: DataFrame, incoming: DataFrame, update_cols: list[str],
-                materialize: bool = True) -> DataFrame:
-    """Merge incoming facts into the previous fact, touching only their enrolment years.
+def merge_facts(star: dict[str, DataFrame], incoming: DataFrame, update_cols: list[str]) -> DataFrame:
+    """All facts of the enrolment years that ``incoming`` touches, after the merge into ``star``.
 
     A fact's key includes its enrolment date, so a key never changes year.
-    Only the year partitions present in the incoming rows are joined (the
-    partition filter prunes the others at the scan); the remaining years are
-    carried over by a plain scan, with no shuffle.  New fact ids start above
-    the largest id of the whole fact.  The list of years is bounded by the
+    Only the year partitions present in the incoming rows are read and joined;
+    the others stay where they are.  New fact ids start above the largest id of
+    all years, which ``fact_years`` knows.  The list of years is bounded by the
     calendar.
     """
     years = [r[0] for r in incoming.select("enrolled_year").distinct().collect()]
-    start = max_key(previous, "fact_id")
-    in_scope = F.col("enrolled_year").isin(*years) if years else F.lit(False)
-    merged = upsert(previous.filter(in_scope), incoming, FACT_KEY, update_cols,
-                    key_col="fact_id", ordered_keys=False, materialize=materialize,
-                    key_start=start)
-    return previous.filter(~in_scope).unionByName(merged)
+    touched = star["fact_performance"].filter(F.col("enrolled_year").isin(*years) if years else F.lit(False))
+    return upsert(touched, incoming, FACT_KEY, update_cols, key_col="fact_id", ordered_keys=False,
+                  materialize=True, key_start=max_key(star["fact_years"], "last_id"))
 
 
 def write_concurrently(out: str, builders: dict[str, Callable[[], DataFrame]]
@@ -70,15 +65,15 @@ def write_concurrently(out: str, builders: dict[str, Callable[[], DataFrame]]
         return {name: f.result() for name, f in futures.items()}
 
 
-def _write_fact_and_rejects(out: str, resolved: DataFrame,
-                            fact: Callable[[], DataFrame]) -> None:
+def _write_fact_and_rejects(out: str, resolved: DataFrame, fact: Callable[[], DataFrame],
+                            years: DataFrame) -> None:
     """Write the fact and the unresolved extract rows as two concurrent jobs."""
     def rejects() -> None:
         unresolved_rows(resolved).write.mode("errorifexists").parquet(
             f"{out}/unresolved_facts")
 
     with ThreadPoolExecutor(max_workers=2) as pool:
-        done = [pool.submit(lambda: write_star_table(fact(), out, "fact_performance")),
+        done = [pool.submit(lambda: write_facts(fact(), out, years)),
                 pool.submit(rejects)]
         for f in done:
             f.result()
@@ -118,7 +113,7 @@ def full_refresh(spark: SparkSession, ops: Ops, warehouse: Warehouse,
     current = holder["current"]
     resolved = _fact_stage(ops, current, dims)
     _write_fact_and_rejects(out, resolved, lambda: merge_facts(
-        prev["fact_performance"], fact_rows(resolved), FACT_UPDATES))
+        prev, fact_rows(resolved), FACT_UPDATES), prev["fact_years"])
     write_star_table(advance_watermark(prev["load_state"], as_of), out, "load_state")
     return out
 
@@ -152,7 +147,7 @@ def initial_load(spark: SparkSession, ops: Ops, warehouse: Warehouse) -> str:
     current = holder["current"]
     resolved = _fact_stage(ops, current, dims)
     _write_fact_and_rejects(out, resolved, lambda: assign_keys(
-        fact_rows(resolved), FACT_KEY, "fact_id", ordered=False))
+        fact_rows(resolved), FACT_KEY, "fact_id", ordered=False), read_star(spark, None)["fact_years"])
     write_star_table(initial_load_state(spark), out, "load_state")
     return out
 
@@ -196,7 +191,7 @@ def incremental_refresh(spark: SparkSession, ops: Ops, warehouse: Warehouse,
     # One merge: matched facts take the new grades and pass flag but keep
     # completion key, school and fact id; new keys are inserted whole.
     _write_fact_and_rejects(out, resolved, lambda: merge_facts(
-        prev["fact_performance"], fact_rows(resolved), [*PARTIALS, "final_grade", "passed"]))
+        prev, fact_rows(resolved), [*PARTIALS, "final_grade", "passed"]), prev["fact_years"])
     write_star_table(advance_watermark(prev["load_state"], as_of), out, "load_state")
     return out
 

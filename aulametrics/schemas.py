@@ -104,6 +104,8 @@ WAREHOUSE: dict[str, T.StructType] = {
         ("fact_id", L), ("student_sk", L), ("location_sk", L), ("subject_sk", L),
         ("enrolled_sk", L), ("completed_sk", L), ("partial_1", GRADE), ("partial_2", GRADE),
         ("partial_3", GRADE), ("final_grade", GRADE), ("passed", I), ("enrolled_year", I)),
+    # For each year of enrolment, the load that last wrote its facts, and their largest id.
+    "fact_years": _schema(("enrolled_year", I), ("load", S), ("last_id", L)),
     "load_state": _schema(("process_name", S), ("last_processed", NTZ)),
 }
 

@@ -11,7 +11,7 @@ micro-batch is merged into the star with ``foreachBatch``:
    the changed enrolments are resolved and merged into the fact with the
    rules of the full refresh.
 3. Micro-batch ``b`` reads snapshot ``b`` and writes snapshot ``b + 1`` (with
-   ``load_state`` last).  A replayed batch rewrites the same folder from the
+   ``load_state`` last); facts of untouched years are neither read nor written.  A replayed batch rewrites the same folder from the
    same input, so restarts from the checkpoint neither lose nor double-count.
 
 No state store is needed: the state is an ordinary table in the snapshot.
@@ -29,7 +29,7 @@ from aulametrics.operators.enrollments import CURRENT_COLUMNS, current_enrollmen
 from aulametrics.operators.extract import (enrollment_extract, fact_rows, resolve_keys,
                                            unresolved_rows)
 from aulametrics.operators.merge import upsert
-from aulametrics.plans.store import advance_watermark, read_star
+from aulametrics.plans.store import advance_watermark, read_star, write_facts, write_star_table
 from aulametrics.plans.warehouse import FACT_UPDATES, merge_facts
 from aulametrics.schemas import ENROLLMENT_KEY, OPERATIONAL
 from aulametrics.sources.tables import Ops
@@ -73,30 +73,17 @@ def merge_batch(spark: SparkSession, ops: Ops, batch: DataFrame, root: str, batc
         "dim_subject": dims_ops.load_dim_subject(star["dim_subject"], ops["subjects"]),
         "dim_date": dims_ops.load_dim_date(star["dim_date"], newer),
     }
-    dims = {name: _overwrite(df, out, name) for name, df in dims.items()}
+    dims = {name: write_star_table(df, out, name, "overwrite") for name, df in dims.items()}
     extract = enrollment_extract(newer, ops["students"], ops["persons"], ops["schools"])
     resolved = resolve_keys(extract, dims).checkpoint()
-    fact = merge_facts(star["fact_performance"], fact_rows(resolved), FACT_UPDATES)
-    _overwrite(fact, out, "fact_performance")
+    write_facts(merge_facts(star, fact_rows(resolved), FACT_UPDATES), out, star["fact_years"], "overwrite")
     unresolved_rows(resolved).write.mode("overwrite").parquet(f"{out}/unresolved_facts")
     seen = spark.read.parquet(f"{out}/{STATE}").agg(F.max("updated_at")).first()[0]
     stamp = (seen.replace(tzinfo=None) if seen is not None else dt.datetime(2000, 1, 1))
-    _overwrite(advance_watermark(star["load_state"], stamp), out, "load_state")
+    write_star_table(advance_watermark(star["load_state"], stamp), out, "load_state", "overwrite")
     return out
 
 
-def _overwrite(df: DataFrame, out: str, table: str) -> DataFrame:
-    from aulametrics.schemas import WAREHOUSE
-    schema = WAREHOUSE[table]
-    path = f"{out}/{table}"
-    writer = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-        .write.mode("overwrite")
-    if table == "fact_performance":
-        writer = writer.partitionBy("enrolled_year")
-    writer.parquet(path)
-    return df.sparkSession.read.schema(schema).parquet(path)
-
-
 def start_stream_refresh(spark: SparkSession, ops: Ops, source_dir: str, root: str,
                          checkpoint: str, file_glob: str = "*.parquet",
                          max_files_per_trigger: int | None = None, available_now: bool = True,
