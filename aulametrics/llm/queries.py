@@ -59,13 +59,14 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", "taken"))
 
 
-def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+def secret_spans(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
     """Secrets in each document, counted by kind, with their places.
 
-    The ledger starts empty here; a recurring job keeps it between runs.
+    With the path of a stored ``ledger``, only texts that no earlier run has seen are
+    scanned, and the ledger keeps them; without one, all distinct texts are.
     """
     docs = _table(spark, root, "documents")
-    found = secrets.find_secrets(docs, secrets.scan_unseen(docs))
+    found = secrets.find_secrets(docs, secrets.update_ledger(docs, ledger) if ledger else secrets.scan_unseen(docs))
     places = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     def count(kind: str) -> Column:

@@ -69,6 +69,18 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     return saved(alone.mapInArrow(_scan, LEDGER).unionByName(shared.mapInArrow(_scan, LEDGER)), "ledger")
 
 
+def update_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """Scan the texts of ``docs`` that the ledger stored at ``path`` lacks, add them to it and return all of it.
+
+    The first run creates the ledger.  One run at a time may write to it; a run that
+    fails leaves it as it was.
+    """
+    spark = docs.sparkSession
+    spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(path)
+    scan_unseen(docs, spark.read.schema(LEDGER).parquet(path)).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path)
+
+
 def find_secrets(docs: DataFrame, ledger: DataFrame) -> DataFrame:
     """Findings of every row of ``docs`` (doc_id, text) according to ``ledger``.
 
