@@ -4,8 +4,9 @@ Every load writes a new snapshot ``<root>/<nnnnnn>/<table>`` and
 writes ``load_state`` last; a snapshot counts only once its ``load_state`` is
 committed.  Facts lie beside the snapshots, under
 ``<root>/facts/load=<nnnnnn>/enrolled_year=<year>``: a load writes only the years it
-touches, and its ``fact_years`` table says which load holds each of the others.  Readers always take the newest committed snapshot, so a failed or
-half-written load is never seen, and a rerun simply writes the next snapshot.
+touches, and its ``fact_years`` table says which load holds each of the others.
+Readers always take the newest committed snapshot, so a failed or half-written load
+is never seen, and a rerun simply writes the next snapshot.
 """
 
 from __future__ import annotations
