@@ -2,10 +2,11 @@
 
 Every document is described by a few shares of its characters, words and lines, and,
 with less weight, by which words and sequences of three bytes it uses, hashed to buckets.
-A Bradley-Terry model learns from pairs of labelled documents, one good and one
-bad, by logistic loss on the difference of their features; only which of the two
-is better matters.  The score at the quantile that matches the share of bad
-labels is the border, and scores are scaled so that it lies at ``BORDER``.
+A Bradley-Terry model learns from all pairs of labelled documents, one good and one
+bad; only which of the two is better matters.  The exponential loss of a pair is a
+product of one factor for each document, so sums over documents give the loss over all
+pairs, and no pair is ever formed.  The score at the quantile that matches the share of
+bad labels is the border, and scores are scaled so that it lies at ``BORDER``.
 """
 
 from __future__ import annotations
@@ -24,11 +25,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from aulametrics.llm.storage import saved, share_library
 
-#: At most this many labelled documents are read to fit the model.
-SAMPLE = 20_000
-#: Pairs drawn for each document of the rarer label: at most 100,000, which the driver holds.
-PAIRS_EACH = 10
 BORDER = 0.7
+#: Parts of the labelled documents; each sums its documents up and hands over only the sums.
+PARTS = 32
 
 #: Shares of characters, words and lines, then buckets of words and as many of byte sequences.
 SHARES, BUCKETS = 11, 128
@@ -86,52 +85,133 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(raw, -40, 40)))
 
 
-def fit_pairs(rows: np.ndarray, good: np.ndarray, seed: int = 5, penalty: float = 1e-3) -> Model:
-    """Fit the Bradley-Terry model to labelled feature rows by Newton's method.
+@dataclass(frozen=True)
+class Sums:
+    """Number of documents of one label, and the weighted sums over them: weights, features, and products of features."""
+
+    count: float
+    weight: float
+    first: np.ndarray
+    second: np.ndarray
+
+    def __add__(self, other: Sums) -> Sums:
+        return Sums(self.count + other.count, self.weight + other.weight, self.first + other.first, self.second + other.second)
+
+
+NOTHING = Sums(0.0, 0.0, np.zeros(SHARES + 2 * BUCKETS), np.zeros((SHARES + 2 * BUCKETS,) * 2))
+
+
+def _sums(rows: np.ndarray, losses: np.ndarray) -> Sums:
+    weight = np.exp(np.minimum(losses, 300))
+    return Sums(len(rows), weight.sum(), weight @ rows, (rows * weight[:, None]).T @ rows)
+
+
+def _both_sums(rows: np.ndarray, good: np.ndarray, mean: np.ndarray, slope: np.ndarray) -> tuple[Sums, Sums]:
+    """Sums of the good and of the bad documents, weighted by their factor in the loss of each of their pairs."""
+    rows = rows - mean
+    raw = rows @ slope
+    return _sums(rows[good], -raw[good]), _sums(rows[~good], raw[~good])
+
+
+def _fit(measure: Callable[[np.ndarray, np.ndarray], tuple[Sums, Sums]],
+         quantile: Callable[[np.ndarray, np.ndarray, float], float], penalty: float = 1e-3) -> Model:
+    """Fit the model by Newton's method on what ``measure`` sums up for a mean and a slope.
 
     With labels of one kind only there are no pairs: all documents then score alike.
     """
-    if not len(rows):
-        rows, good = np.zeros((1, SHARES + 2 * BUCKETS)), np.array([True])
-    mean, scale = rows.mean(axis=0), rows.std(axis=0) + 1e-6
+    zeros = np.zeros(SHARES + 2 * BUCKETS)
+    good, bad = measure(zeros, zeros)
+    count = good.count + bad.count
+    if not count:
+        return Model(zeros, zeros + 1, zeros, 0.0)
+    mean = (good.first + bad.first) / count
+    spread = np.diag(good.second + bad.second) / count - mean ** 2
+    scale = np.sqrt(np.maximum(spread, 0)) + 1e-6
     scale[SHARES:] /= BUCKET_WEIGHT
-    x = (rows - mean) / scale
-    weights = np.zeros(x.shape[1])
-    best, worst = np.flatnonzero(good), np.flatnonzero(~good)
-    if len(best) and len(worst):
-        rng = np.random.default_rng(seed)
-        pairs = PAIRS_EACH * min(len(best), len(worst))
-        gap = x[rng.choice(best, pairs)] - x[rng.choice(worst, pairs)]
-        for _ in range(25):
-            p = 1 / (1 + np.exp(-np.clip(gap @ weights, -40, 40)))
-            slope = gap.T @ (1 - p) / pairs - penalty * weights
-            curve = (gap * (p * (1 - p))[:, None]).T @ gap / pairs + penalty * np.eye(len(weights))
-            step = np.linalg.solve(curve, slope)
-            weights = weights + step
-            if np.abs(step).max() < 1e-8:
+    weights = zeros
+    if good.count and bad.count:
+        best, step = math.inf, zeros
+        for _ in range(40):
+            good, bad = measure(mean, (weights + step) / scale)
+            pairs = good.weight * bad.weight / good.count / bad.count
+            loss = pairs + penalty / 2 * np.sum((weights + step) ** 2)
+            if loss > best:
+                step = step / 4
+                continue
+            weights, gain, best = weights + step, best - loss, loss
+            if gain < 1e-9:
                 break
-    return Model(mean, scale, weights, float(np.quantile(x @ weights, (~good).mean())))
+            ours, theirs = good.first / good.weight / scale, bad.first / bad.weight / scale
+            second = (good.second / good.weight + bad.second / bad.weight) / np.outer(scale, scale)
+            curve = pairs * (second - np.outer(ours, theirs) - np.outer(theirs, ours)) + penalty * np.eye(len(weights))
+            step = np.linalg.solve(curve, pairs * (ours - theirs) - penalty * weights)
+        # the exponential loss finds half of the log odds that one document is better than another
+        weights = 2 * weights
+    return Model(mean, scale, weights, quantile(mean, weights / scale, bad.count / count))
+
+
+def fit_pairs(rows: np.ndarray, good: np.ndarray) -> Model:
+    """Fit the model to labelled feature rows held in memory."""
+    return _fit(lambda mean, slope: _both_sums(rows, good, mean, slope),
+                lambda mean, slope, share: float(np.quantile((rows - mean) @ slope, share)))
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [features(t.as_py()).tobytes() for t in batch["text"].cast(pa.binary())]
-        yield pa.RecordBatch.from_arrays([batch["quality"], pa.array(rows, pa.binary())], ["quality", "features"])
+        rows = [features(t.as_py()).astype(np.float32).tobytes() for t in batch["text"].cast(pa.binary())]
+        yield pa.RecordBatch.from_arrays([batch["place"], batch["quality"], pa.array(rows, pa.binary())], ["place", "quality", "features"])
+
 
+def _rows(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["features"].to_pylist()), np.float32).reshape(batch.num_rows, -1).astype(float)
 
-def learn(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE) -> Model:
-    """Fit a model to ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks.
 
-    Only labels for which ``usable`` (over doc_id) holds count, and of those the
-    ``sample`` first in a fixed random order.  Rows without a label are ignored.
+def _measured(mean: np.ndarray, slope: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        good, bad = NOTHING, NOTHING
+        for batch in batches:
+            more = _both_sums(_rows(batch), batch["quality"].to_numpy() == 1, mean, slope)
+            good, bad = good + more[0], bad + more[1]
+        packed = [np.concatenate([[s.count, s.weight], s.first, s.second.ravel()]).tobytes() for s in (good, bad)]
+        yield pa.RecordBatch.from_arrays([pa.array([p], pa.binary()) for p in packed], ["good", "bad"])
+    return measured
+
+
+def _unpacked(packed: bytes) -> Sums:
+    values, n = np.frombuffer(packed), SHARES + 2 * BUCKETS
+    return Sums(values[0], values[1], values[2:2 + n], values[2 + n:].reshape(n, n))
+
+
+def _raw(mean: np.ndarray, slope: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def raw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array((_rows(batch) - mean) @ slope)], ["raw"])
+    return raw
+
+
+def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
+    """Fit a model to all of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks.
+
+    Only labels for which ``usable`` (over doc_id) holds count.  Rows without a label
+    are ignored.  The driver holds sums over the documents, never the documents.
     """
+    share_library(docs.sparkSession)
     chosen = (labels.where(usable & F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    texts = docs.select("doc_id", "text").join(F.broadcast(saved(chosen, "labels")), "doc_id")
-    rows = sorted(saved(texts.select("doc_id", "quality", "text").mapInArrow(_described, "quality int, features binary"),
-                        "features").select("features", "quality").collect())
-    return fit_pairs(np.array([np.frombuffer(r.features) for r in rows]), np.array([r.quality == 1 for r in rows], bool))
+              .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality")))
+    texts = docs.select("doc_id", "text").join(saved(chosen, "labels"), "doc_id")
+    described = (texts.select(F.xxhash64("doc_id").alias("place"), "quality", "text")
+                 .mapInArrow(_described, "place long, quality int, features binary"))
+    # dealt out and sorted by document, so that sums come out the same in every run
+    rows = saved(described.repartition(PARTS, "place").sortWithinPartitions("place", "features"), "features").coalesce(PARTS)
+
+    def measure(mean: np.ndarray, slope: np.ndarray) -> tuple[Sums, Sums]:
+        found = sorted(rows.mapInArrow(_measured(mean, slope), "good binary, bad binary").collect())
+        return sum((_unpacked(r.good) for r in found), NOTHING), sum((_unpacked(r.bad) for r in found), NOTHING)
+
+    def quantile(mean: np.ndarray, slope: np.ndarray, share: float) -> float:
+        return rows.mapInArrow(_raw(mean, slope), "raw double").agg(F.percentile("raw", F.lit(float(share)))).first()[0]
+
+    return _fit(measure, quantile)
 
 
 def _scored(model: Model, name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -32,3 +32,19 @@ def test_pairs_order_documents():
     rows = np.array([features(t) for t in [b"plain words in a row.", b"LOUD!! LOUD!! WORDS!!", b"other plain words.", b"SO!! LOUD!!"]])
     scores = fit_pairs(rows, np.array([True, False, True, False])).score(rows)
     assert min(scores[0], scores[2]) > 0.7 > max(scores[1], scores[3]) - 0.2
+
+
+def test_learns_from_every_pair_of_labelled_documents(spark):
+    texts = [f"{'LOUD!! ' * (i % 5)}word{i} and {'more ' * (i % 7)}words." for i in range(60)]
+    good = np.array([i % 5 < 2 or i % 11 == 0 for i in range(60)])
+    rows = np.array([features(t.encode()) for t in texts]).astype(np.float32).astype(float)
+    model = fit_pairs(rows, good)
+    # at the best weights, the pull of all pairs, formed one by one here, equals that of the penalty
+    x, weights = (rows - model.mean) / model.scale, model.weights / 2
+    gaps = (x[good][:, None] - x[~good]).reshape(-1, x.shape[1])
+    pull = np.exp(-gaps @ weights) @ gaps / len(gaps)
+    assert np.abs(pull - 1e-3 * weights).max() < 1e-3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good)], "doc_id long, quality int")
+    learned = learn(docs, labels, F.lit(True))
+    assert np.allclose(learned.score(rows), model.score(rows), atol=1e-6)
