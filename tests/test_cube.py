@@ -39,6 +39,11 @@ def test_equals_one_grouping_per_combination(spark):
     assert performance_cube(table.limit(0)).count() == 0
 
 
+def test_each_order_is_sorted_once(spark):
+    plan = performance_cube(spark.createDataFrame([], SCHEMA), 1)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == len(ORDERS)
+
+
 def test_every_combination_starts_a_sort_order():
     assert len(LEVELS) * len(BANDS) == 36
     assert all(any(set(o[:len(level)]) == set(level) for o in ORDERS) for level in LEVELS)

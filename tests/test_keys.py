@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from aulametrics.operators.keys import assign_keys
+from aulametrics.operators.keys import TASK_ROWS, assign_keys
 from aulametrics.operators.merge import insert_ignore, upsert
 
 
@@ -31,3 +31,10 @@ def test_merges_keep_known_keys_and_append_new_ones(spark):
     kept = {r.id: (r.sk, r.name) for r in
             insert_ignore(old, new, ["id"], key_col="sk").collect()}
     assert kept == {10: (1, "a"), 20: (2, "b"), 5: (3, "e"), 30: (4, "c")}
+
+
+def test_large_tables_get_more_tasks(spark):
+    rows = spark.range(100)
+    few, many = (assign_keys(rows, ["id"], "key", ordered=False, size=n) for n in (100, 20 * TASK_ROWS))
+    assert few.rdd.getNumPartitions() < 20 <= many.rdd.getNumPartitions()
+    assert sorted(r.key for r in many.collect()) == list(range(1, 101))
