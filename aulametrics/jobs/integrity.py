@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aulametrics.jobs.common import fold_sql, ops_of
 from aulametrics.operators import access, quality
-from aulametrics.operators.enrollments import current_enrollments
-from aulametrics.schemas import (AUDIT_ACTIONS, AUDIT_ENTITIES, FOREIGN_KEYS, MAX_LENGTH,
+from aulametrics.operators.keys import spread
+from aulametrics.schemas import (AUDIT_ACTIONS, AUDIT_ENTITIES, ENROLLMENT_KEY, FOREIGN_KEYS, MAX_LENGTH,
                                  NULLABLE, OPERATIONAL, PRIMARY_KEYS, UNIQUE_VALUES)
 
 
@@ -35,7 +35,8 @@ def check_permissions(spark: SparkSession, root: str) -> DataFrame:
 
 def role_view(spark: SparkSession, root: str) -> DataFrame:
     o = ops_of(spark, root)
-    return access.role_view(o, current_enrollments(o["enrollments"]))
+    keys = o["enrollments"].select(*ENROLLMENT_KEY)
+    return access.role_view(o, spread(keys, "student_id", keys.count()).distinct())
 
 
 # Reference SQL of the jobs above, generated from the same rule tables.

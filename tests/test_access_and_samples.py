@@ -30,6 +30,15 @@ def test_role_view_lists_scopes_and_their_viewers(spark):
         ("teacher", 9, "1|3|2025-01-15"), ("teacher", 9, "7|3|2025-01-15")]
 
 
+def test_a_large_subject_stays_spread(spark):
+    ids = {t: spark.createDataFrame([(1,)], "person_id long") for t in ("students", "registrars", "directors")}
+    ops = ids | {"persons": spark.createDataFrame([(1, 10)], "person_id long, school_id long"),
+                 "teaching": spark.createDataFrame([(8, 3)], "teacher_id long, subject_id long")}
+    current = spark.createDataFrame([(1, 3, "2025-01-15")], "student_id long, subject_id long, enrolled_on string")
+    plan = role_view(ops, current)._jdf.queryExecution().optimizedPlan().toString()
+    assert [line for line in plan.splitlines() if "Join LeftSemi, (subject_id" in line and "strategy=broadcast" in line]
+
+
 def test_table_samples_show_the_asked_ends(spark, sf001):
     found = {}
     for r in warehouse.table_samples(spark, sf001, k=3).orderBy("position").collect():
