@@ -5,7 +5,8 @@ the semester level, the failure rates of the subject, school and region and
 of the student's age band among finished enrolments (target encoding, with
 smoothing towards the overall rate), and the student's own earlier record.
 A logistic regression from Spark ML is fitted in a distributed way; the
-encodings are small group-by tables joined back by key.
+encodings have one row per subject, school, region or age band, so every task
+holds them and the facts stay where they are.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 ENCODED = ["subject_id", "school_id", "region_name", "age_band"]
 SMOOTHING = 20.0
+#: Columns of the facts that the model reads.
+INPUTS = ["student_id", "enrolled_on", "completed_on", "partial_1", "partial_2", "final_grade", "passed", "semester_level", *ENCODED]
 
 
 def features(facts: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def _encode(train: DataFrame, rows: DataFrame) -> DataFrame:
                                        F.count(F.lit(1)).alias("_n"))
         enc = rates.select(col, ((F.col("_f") + F.lit(prior * SMOOTHING))
                                  / (F.col("_n") + F.lit(SMOOTHING))).alias(f"f_{col}_rate"))
-        rows = rows.join(enc, col, "left").fillna(prior, [f"f_{col}_rate"])
+        rows = rows.join(F.broadcast(enc), col, "left").fillna(prior, [f"f_{col}_rate"])
     return rows
 
 
@@ -71,11 +74,10 @@ FEATURES = ["f_p1", "f_p2", "f_sum", "f_min", "f_trend", "f_both_low", "f_p1_zer
 
 def fit_and_score(facts: DataFrame, train_filter=None) -> tuple[DataFrame, object]:
     """Fit on finished facts (optionally filtered) and score every fact; returns (scored, model)."""
-    f = features(facts)
+    f = features(facts).checkpoint()
     train = f.filter(F.col("completed_on").isNotNull())
     if train_filter is not None:
         train = train.filter(train_filter)
-    train = train.checkpoint()
     enc_all = _encode(train, f)
     enc_train = _encode(train, train)
     pipe = Pipeline(stages=[
@@ -91,7 +93,7 @@ def fit_and_score(facts: DataFrame, train_filter=None) -> tuple[DataFrame, objec
 
 def score_open(facts: DataFrame) -> DataFrame:
     """Probability of failing for every open (not completed) fact."""
-    scored, _ = fit_and_score(facts)
+    scored, _ = fit_and_score(facts.select(*INPUTS))
     return (scored.filter(F.col("completed_on").isNull())
             .select("student_id", "subject_id", "enrolled_on", "p_fail"))
 
@@ -99,7 +101,7 @@ def score_open(facts: DataFrame) -> DataFrame:
 def holdout_auc(facts: DataFrame, divisor: int = 5) -> float:
     """Area under the ROC curve on finished facts of students held out from training."""
     held = F.pmod(F.col("student_id"), F.lit(divisor)) == 0
-    scored, _ = fit_and_score(facts, ~held)
+    scored, _ = fit_and_score(facts.select(*INPUTS), ~held)
     test = (scored.filter(held & F.col("completed_on").isNotNull())
             .withColumn("label", (1 - F.col("passed")).cast("double")))
     ev = BinaryClassificationEvaluator(rawPredictionCol="p_fail", labelCol="label",

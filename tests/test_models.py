@@ -38,3 +38,12 @@ def test_risk_model_scores_open_enrolments_and_generalises(spark, sf001):
     assert scored.count() == open_n
     assert scored.filter((F.col("p_fail") < 0) | (F.col("p_fail") > 1)).count() == 0
     assert risk_model.holdout_auc(facts) >= 0.80
+
+
+def test_failure_rates_come_to_the_facts(spark):
+    rows = spark.createDataFrame([(1, 2, "a", "b", 1), (1, 3, None, "b", 0)],
+                                 "subject_id long, school_id long, region_name string, age_band string, passed int")
+    encoded = risk_model._encode(rows, rows)
+    plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == plan.count("strategy=broadcast") == len(risk_model.ENCODED)
+    assert encoded.count() == 2
