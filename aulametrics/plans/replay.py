@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from aulametrics.functions.grades import (exact_mean, exact_rate, fill_grades, final_grade, hundredths,
                                           passed)
+from aulametrics.operators.dimensions import CATALOGUE_BUCKETS
 from aulametrics.operators.keys import assign_keys
 from aulametrics.schemas import ENROLLMENT_KEY, LOAD_PROCESS, PARTIALS
 from aulametrics.sources.tables import Ops
@@ -146,16 +147,12 @@ def date_keys_replay(spark: SparkSession, enrollments: DataFrame, start: dt.date
     previous maximum in date order, so keys follow (first run, date).
     """
     states = version_states(enrollments, start, end)
-    enrolled = states.groupBy(F.col("enrolled_on").alias("date")).agg(
-        F.min("start_run").alias("first_run"))
-    completed = (states.filter(F.col("completed_on").isNotNull())
-                 .groupBy(F.col("completed_on").alias("date"))
-                 .agg(F.min("start_run").alias("first_run")))
-    dates = enrolled.unionByName(completed).groupBy("date").agg(
-        F.min("first_run").alias("first_run"))
+    shown = F.array_distinct(F.array("enrolled_on", F.coalesce("completed_on", "enrolled_on")))
+    dates = (states.select(F.explode(shown).alias("date"), "start_run")
+             .groupBy("date").agg(F.min("start_run").alias("first_run")))
     order = (F.unix_date("first_run").cast("long") * 10_000_000
              + F.unix_date("date").cast("long") + 5_000_000)
-    keyed = assign_keys(dates.withColumn("_order", order), ["_order"], "date_sk")
+    keyed = assign_keys(dates.withColumn("_order", order), ["_order"], "date_sk", buckets=CATALOGUE_BUCKETS)
     return keyed.select("date", "date_sk", "first_run")
 
 

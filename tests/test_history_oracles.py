@@ -40,3 +40,9 @@ def test_one_pass_replay_equals_sequential_runs(spark):
     for run in runs:
         assert tuple(seq[run]) == tuple(one[run])
     assert wh.read()["load_state"].first().last_processed == dt.datetime(2026, 12, 29)
+
+
+def test_dates_are_found_in_one_pass(spark, sf001):
+    plan = H.date_keys_replay(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # one for the numbers and one for their count, which share the dates
+    assert plan.count("Relation [") == 2
