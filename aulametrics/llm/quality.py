@@ -21,9 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
-from aulametrics.llm.storage import saved, share_library
+from aulametrics.llm.storage import flag_members, membership_pages, saved, share_library
 
 BORDER = 0.7
 #: Parts of the labelled documents; each sums its documents up and hands over only the sums.
@@ -159,7 +159,7 @@ def fit_pairs(rows: np.ndarray, good: np.ndarray) -> Model:
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [features(t.as_py()).astype(np.float32).tobytes() for t in batch["text"].cast(pa.binary())]
-        yield pa.RecordBatch.from_arrays([batch["place"], batch["quality"], pa.array(rows, pa.binary())], ["place", "quality", "features"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, pa.binary())], ["doc_id", "features"])
 
 
 def _rows(batch: pa.RecordBatch) -> np.ndarray:
@@ -194,15 +194,19 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
 
     Only labels for which ``usable`` (over doc_id) holds count.  Rows without a label
     are ignored.  The driver holds sums over the documents, never the documents.
+    Texts are described where they are read, and only their features are shuffled.
     """
     share_library(docs.sparkSession)
     chosen = (labels.where(usable & F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality")))
-    texts = docs.select("doc_id", "text").join(saved(chosen, "labels"), "doc_id")
-    described = (texts.select(F.xxhash64("doc_id").alias("place"), "quality", "text")
-                 .mapInArrow(_described, "place long, quality int, features binary"))
+    chosen = saved(chosen, "labels")
+    key = F.xxhash64(F.col("doc_id").cast("string"))
+    described = (flag_members(docs.select("doc_id", "text"), key, membership_pages(chosen.select(key.alias("key"))), "labelled").where("labelled")
+                 .select("doc_id", "text").mapInArrow(_described, StructType([docs.schema["doc_id"], StructField("features", BinaryType())])))
     # dealt out and sorted by document, so that sums come out the same in every run
-    rows = saved(described.repartition(PARTS, "place").sortWithinPartitions("place", "features"), "features").coalesce(PARTS)
+    rows = (described.repartition(PARTS, "doc_id").join(chosen.repartition(PARTS, "doc_id"), "doc_id")
+            .select(F.xxhash64("doc_id").alias("place"), "quality", "features").sortWithinPartitions("place", "features"))
+    rows = saved(rows, "features").coalesce(PARTS)
 
     def measure(mean: np.ndarray, slope: np.ndarray) -> tuple[Sums, Sums]:
         found = sorted(rows.mapInArrow(_measured(mean, slope), "good binary, bad binary").collect())

@@ -1,10 +1,11 @@
 """The quality model on held-out labels and on odd rows."""
 
 import os
+import re
 
 import numpy as np
 
-from aulametrics.llm import queries
+from aulametrics.llm import quality, queries
 from aulametrics.llm.quality import features, fit_pairs, learn, score
 from pyspark.sql import functions as F
 
@@ -48,3 +49,17 @@ def test_learns_from_every_pair_of_labelled_documents(spark):
     labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good)], "doc_id long, quality int")
     learned = learn(docs, labels, F.lit(True))
     assert np.allclose(learned.score(rows), model.score(rows), atol=1e-6)
+
+
+def test_texts_are_not_shuffled_to_their_labels(spark, monkeypatch, capsys):
+    save = quality.saved
+    monkeypatch.setattr(quality, "saved", lambda df, label: df.explain("formatted") or save(df, label))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        docs = spark.createDataFrame([(1, "A fine text."), (2, "BAD!!"), (3, "Another.")], "doc_id int, text string")
+        learn(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int"), F.lit(True))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert any("features#" in columns for columns in exchanged) and not any("text#" in columns for columns in exchanged)
