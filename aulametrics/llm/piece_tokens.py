@@ -50,14 +50,15 @@ codecs.register_error("one-mark-per-byte", _one_mark_per_byte)
 class UnitIds(dict):
     """Ids of the units met so far: unit -> little-endian 32-bit ids."""
 
-    def __init__(self):
+    def __init__(self, remembered: int = REMEMBERED):
         super().__init__()
+        self.remembered = remembered
         #: Units met before the last ones were laid aside.
         self.earlier: dict[str, bytes] = {}
 
     def forget(self) -> None:
         """Drop units not met for long, if there are too many."""
-        if len(self) > REMEMBERED:
+        if len(self) > self.remembered:
             self.earlier = dict(self)
             self.clear()
 
@@ -65,8 +66,8 @@ class UnitIds(dict):
 class PieceVocabulary(UnitIds):
     """A vocabulary of the merge type, and the ids of the units met so far."""
 
-    def __init__(self, path: str):
-        super().__init__()
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        super().__init__(remembered)
         from sentencepiece import SentencePieceProcessor
 
         self.library = library = SentencePieceProcessor(model_file=path)
@@ -176,6 +177,17 @@ class PieceVocabulary(UnitIds):
         """Ids of a text that starts where no piece can reach across, as little-endian 32-bit integers."""
         return b"".join(map(self.__getitem__, self.units.findall(text.replace(BLANK, " "))))
 
+    def encode_parts(self, texts: list[str]) -> list[bytes]:
+        """As ``encode_part`` for each text; the library encodes most of the units not met so far, all in one go."""
+        taken = [self.units.findall(text.replace(BLANK, " ")) for text in texts]
+        self.forget()
+        # The library puts a blank before a text, but none before an empty one.
+        fresh = [u for u in set().union(*taken).difference(self, self.earlier) if u[0] == " " != u and len(u) <= LONG_UNIT]
+        for i in range(0, len(fresh), 10_000):
+            found = self.library.encode([u[1:] for u in fresh[i:i + 10_000]], num_threads=1)
+            self.update((unit, array("I", ids).tobytes()) for unit, ids in zip(fresh[i:], found))
+        return [b"".join(map(self.__getitem__, units)) for units in taken]
+
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text, without begin and end."""
         return self.encode_part(f" {text}") if text else b""

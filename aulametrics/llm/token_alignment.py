@@ -34,6 +34,8 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = piece_tokens.VOCABULARY
 #: Longer documents are cut into ranges of this many characters.
 RANGE = 1 << 16
+#: Distinct units of either vocabulary after which a task forgets those not met since the last time; it holds both at once.
+REMEMBERED = 60_000
 #: Neighbouring fragments that one task joins.
 JOINED = 8
 
@@ -48,8 +50,8 @@ FRAGMENTS = "doc long, doc_id long, part long, fragment binary"
 class ByteVocabulary(piece_tokens.UnitIds):
     """A byte-level vocabulary, and the ids of the units met so far."""
 
-    def __init__(self, path: str):
-        super().__init__()
+    def __init__(self, path: str, remembered: int = piece_tokens.REMEMBERED):
+        super().__init__(remembered)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
 
@@ -86,7 +88,7 @@ class Pair:
     """Two vocabularies, and how the groups of their ids are written."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        self.a, self.b = ByteVocabulary(byte_path), piece_tokens.PieceVocabulary(piece_path)
+        self.a, self.b = ByteVocabulary(byte_path, REMEMBERED), piece_tokens.PieceVocabulary(piece_path, REMEMBERED)
         self.a_sizes, self.b_sizes = (np.array([len(m) for m in v.meanings]) for v in (self.a, self.b))
         self.written = [b"%d%c" % (i, end) for v, ends in ((self.a, b",|"), (self.b, b",;"))
                         for i in range(len(v.meanings)) for end in ends]
@@ -182,8 +184,9 @@ def nothing() -> Tokens:
 def read(texts: list[tuple[str, str, int, int]], pair: Pair) -> list[Fragment]:
     """Fragments of byte ranges: text for either tokenizer, and the offset in the document where each starts."""
     found = []
-    for (a_text, b_text, a_start, b_start), a in zip(texts, pair.a.encode([t[0] for t in texts])):
-        a, b = (np.frombuffer(ids, "<u4").astype(np.int64) for ids in (a, pair.b.encode_part(b_text)))
+    ids = zip(pair.a.encode([t[0] for t in texts]), pair.b.encode_parts([t[1] for t in texts]))
+    for (_, b_text, a_start, b_start), both in zip(texts, ids):
+        a, b = (np.frombuffer(x, "<u4").astype(np.int64) for x in both)
         tokens = Tokens(a, np.cumsum(pair.a_sizes[a]) + a_start, b, np.cumsum(pair.b_sizes[b]) + b_start)
         # Neither vocabulary changes characters, but one writes a blank as a longer one that texts may hold as well.
         exact = piece_tokens.BLANK not in b_text

@@ -8,6 +8,7 @@ import pytest
 
 from aulametrics.llm import queries
 from aulametrics.llm.piece_tokens import VOCABULARY, PieceVocabulary, decode, encode
+from aulametrics.llm.token_alignment import BYTE_VOCABULARY, PIECE_VOCABULARY, Pair, read
 
 #: Made-up parts of texts: repeated blanks, signs beside letters, rare letters, marks and control characters.
 PARTS = ["a", "b", " ", "  ", "\n", "\r", ";", ")", "é", "你", "好", "\t", "▁", "(", "the", "ing", "́", "\U0001f600", "1", "23",
@@ -68,3 +69,17 @@ def test_digests(spark, tmp_path, vocabulary):
     found = {r.doc_id: r[1:] for r in queries.piece_digests(spark, str(tmp_path)).collect()}
     assert found == {1: (len(ids), sha256(np.array(ids, "<u4").tobytes()).hexdigest(), sha256(b"Hello world").hexdigest()),
                      2: (2, sha256(np.array([1, 2], "<u4").tobytes()).hexdigest(), sha256(b"").hexdigest())}
+
+
+def test_alignment_leaves_words_after_blanks_to_the_library(monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = Pair(*(os.path.join(folder, name) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY)))
+    merged, merge = [], PieceVocabulary.merge
+    monkeypatch.setattr(PieceVocabulary, "merge", lambda self, text: merged.append(text) or merge(self, text))
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(PARTS, k=rng.randrange(1, 14))) for _ in range(2000)] + ["", "long" * 1000, " "]
+    found = pair.b.encode_parts([f" {t}" if t else "" for t in texts])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == pair.b.library.encode(texts)
+    merged.clear()
+    read([(" quite new words", " quite new words", 0, 0)], pair)
+    assert not merged
