@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 from zlib import compress, crc32, decompress
@@ -61,9 +61,11 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text.isascii() else [w.lower() if w.isascii() else w for w in text.split()]
 
 
-def _shards_of(words: set[bytes], shards: int) -> dict[int, list[bytes]]:
-    """The sorted words of each shard that has any."""
-    dealt = defaultdict(list)
+def _shards_of(texts: Iterable[bytes], shards: int) -> dict[int, list[bytes]]:
+    """The sorted distinct words of ``texts`` in each shard that has any."""
+    words, dealt = set(), defaultdict(list)
+    for text in texts:
+        words.update(words_of(text))
     for word in sorted(words):
         dealt[crc32(word) % shards].append(word)
     return dealt
@@ -103,7 +105,7 @@ def _word_lists(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, sizes, texts in zip(*(batch[c] for c in ("block", "sizes", "texts"))):
-                dealt = _shards_of(set().union(*map(words_of, _texts(sizes.as_py(), texts.as_py()))), shards)
+                dealt = _shards_of(_texts(sizes.as_py(), texts.as_py()), shards)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(dealt, pa.int32()), pa.array([block.as_py()] * len(dealt), pa.int64()),
                      pa.array([compress(b"\n".join(words), 1) for words in dealt.values()], pa.binary())], ["shard", "of_block", "words"])
@@ -139,7 +141,7 @@ def _encoded_lists(name: str) -> Callable[[pa.Table], pa.Table]:
 def _placed(shards: int, name: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def placed(blocks: pa.Table, lists: pa.Table) -> pa.Table:
         doc_ids, sizes, packed = (blocks[c][0].as_py() for c in ("doc_ids", "sizes", "texts"))
-        dealt = _shards_of(set().union(*map(words_of, _texts(sizes, packed))), shards)
+        dealt = _shards_of(_texts(sizes, packed), shards)
         ids = {}
         for row in range(lists.num_rows):
             shard, check, counts, joined = (lists[c][row].as_py() for c in ("shard", "words_crc32", "counts", "word_ids"))
@@ -183,7 +185,7 @@ def _joined_pieces(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(name)
         pieces = np.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], object)
-        for batch in by_size(batches, "ids"):
+        for batch in by_size(batches, "ids", 1 << 20):
             texts = [" ".join(pieces[np.frombuffer(ids, "<u4")].tolist()) for ids in batch["ids"].to_pylist()]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
     return joined

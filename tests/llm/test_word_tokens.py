@@ -1,8 +1,10 @@
 """Ids and decoded texts against the tokenizer run on each whole text."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -34,3 +36,16 @@ def test_equals_the_tokenizer_on_whole_texts(spark, monkeypatch, block_bytes):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert encode(docs, os.environ["TOKENIZER_DIR"]).count() == 0
+
+
+def test_repeated_words_are_not_held_all_at_once():
+    texts = [b"some words again and again " * 4000] * 40
+    block = pa.RecordBatch.from_pydict({"block": [0], "sizes": [list(map(len, texts))],
+                                        "texts": [pa.compress(b"".join(texts), "zstd", asbytes=True)]})
+    tracemalloc.start()
+    try:
+        lists = list(word_tokens._word_lists(2)([block]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert lists[0].num_rows and peak < 4 * sum(map(len, texts))
