@@ -1,8 +1,8 @@
 """The directors' dashboard as one nested record.
 
-Headline figures, the early warning and the grade funnel come from one shared
-per-student aggregate of the slice; the geographic panel, critical subjects
-and age bands are small ranked lists collected into arrays.  The document is
+Headline figures, the early warning and the age bands share one stored
+per-student aggregate; the geographic panel, critical subjects and age bands
+are small ranked lists collected into arrays.  The document is
 one row whose ``json`` column is the serialised form.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aulametrics.operators import analytics as A
 from aulametrics.plans.warehouse import star_view
+from aulametrics.session import stored
 
 
 def _as_list(df: DataFrame, fields: list[tuple[str, str]], name: str) -> DataFrame:
@@ -31,7 +32,9 @@ def dashboard(tables: dict[str, DataFrame], year: int | None = None, region: str
     """
     view = star_view(tables, with_student=False, with_dates=False)
     sliced = A.slice_facts(view, year, region, school)
-    head = A.headline(view, year, region, school)
+    facts = A.headline_facts(view, year, region, school)
+    counts = stored(A.student_counts(facts, [] if year is None else ["enrolled_year"]), "student-counts")
+    head = A.headline(view, year, region, school, counts)
     kpi = head.select(F.struct(
         F.format_number("students", 0).alias("alumnos"),
         F.col("students_diff").alias("alumnos_dif"),
@@ -50,7 +53,8 @@ def dashboard(tables: dict[str, DataFrame], year: int | None = None, region: str
     subjects = _as_list(A.critical_subjects(sliced),
                         [("subject_name", "nombre_materia"), ("fail_rate", "reprobacion")],
                         "materias")
-    ages = _as_list(A.pass_rate_by_age(sliced, tables["dim_student"]),
+    of_slice = counts if year is None else counts.filter(F.col("enrolled_year") == int(year))
+    ages = _as_list(A.student_pass_rate_by_age(of_slice, tables["dim_student"]),
                     [("age_band", "rango_edad"), ("pass_rate", "aprobacion")], "edades")
     # every part is exactly one row; they are joined on a constant document key
     parts = [p.withColumn("_doc", F.lit(1)) for p in [kpi, geo_list, subjects, ages]]
