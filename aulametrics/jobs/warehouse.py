@@ -21,7 +21,7 @@ from aulametrics.operators.reconcile import reconcile
 from aulametrics.plans import warehouse as plans
 from aulametrics.plans.store import Warehouse, read_star, write_star_table
 from aulametrics.schemas import ENROLLMENT_KEY, GRADES, LOAD_PROCESS, STAR_TABLES
-from aulametrics.session import new_run_dir
+from aulametrics.session import new_run_dir, stored
 
 DEFAULT_WATERMARK = enr.DEFAULT_WATERMARK
 
@@ -132,8 +132,11 @@ def reconcile_warehouse(spark: SparkSession, root: str) -> DataFrame:
     ops = ops_of(spark, root)
     left = ops.replace(**cascade_delete(ops, ops["record_changes"]).tables)
     source = plans.full_refresh(spark, left, Warehouse(spark, new_run_dir(spark, "reconcile")))
-    return reconcile(incremental_refresh(spark, root), plans.star_facts(read_star(spark, source)), ENROLLMENT_KEY,
-                     ["completed_on", *GRADES, "passed"])
+    compared = ["completed_on", *GRADES, "passed"]
+    # both are read twice: for their checksums, and for the rows where these differ
+    target, backing = (stored(facts.select(*ENROLLMENT_KEY, *compared), "reconciled")
+                       for facts in (incremental_refresh(spark, root), plans.star_facts(read_star(spark, source))))
+    return reconcile(target, backing, ENROLLMENT_KEY, compared)
 
 
 def unresolved_facts(spark: SparkSession, root: str) -> DataFrame:
